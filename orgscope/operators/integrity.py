@@ -153,8 +153,8 @@ def domain_violations(roles: DataFrame, allowed: tuple[str, ...] = SCOPE_TYPES)
             .select("role_id", "scope_type"))
 
 
-def type_violations(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, row_key, column_name, reason) for values that break a declared type.
+def type_problems(table: str) -> Column | None:
+    """array<struct<c, r>> of a row's type problems (column, reason), or None if none are declared.
 
     'too_long' for text over its length (in characters), 'out_of_range' for
     money at or beyond 10^10 in magnitude. Nulls pass.
@@ -167,9 +167,16 @@ def type_violations(df: DataFrame, table: str) -> DataFrame:
         checks.append(F.when(F.abs(F.col(col)) >= F.lit(MONEY_LIMIT),
                              F.struct(F.lit(col).alias("c"), F.lit("out_of_range").alias("r"))))
     if not checks:
+        return None
+    return F.array_compact(F.array(*checks))
+
+
+def type_violations(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, row_key, column_name, reason) for values that break a declared type."""
+    found = type_problems(table)
+    if found is None:
         return df.sparkSession.createDataFrame(
             [], "table_name string, row_key string, column_name string, reason string")
-    found = F.array_compact(F.array(*checks))
     return (df.select(row_key(table).alias("row_key"), found.alias("_v"))
             .where(F.size("_v") > 0)
             .select(F.lit(table).alias("table_name"), "row_key", F.explode("_v").alias("v"))
