@@ -23,7 +23,8 @@ _RECOMMENDED_CONF = {
 
 
 def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                app_name: str = "orgscope", extra: dict | None = None) -> SparkSession:
+                app_name: str = "orgscope", extra: dict | None = None,
+                driver_memory: str = "16g") -> SparkSession:
     """Build (or reuse) a session with the settings these jobs assume.
 
     Adaptive execution stays on: it turns a join into a broadcast only when
@@ -32,7 +33,8 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory))
     for key, value in {**_RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
