@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _RECOMMENDED_CONF = {
@@ -34,6 +35,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory))
     for key, value in {**_RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -79,4 +81,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     if checkpoint_dir(df.sparkSession) is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint computes its input once for the action and once
+    # more to write the files; persisting first makes the second pass a read.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
