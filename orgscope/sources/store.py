@@ -11,6 +11,9 @@ manifest row per table to the store's log:
 Readers resolve the current version of a table from the committed log, so
 they see either the whole previous version or the whole new one; a job that
 fails before its commit leaves the previous versions current and intact.
+A commit may also *append* to a table: the new folder then adds to the
+table's current version instead of replacing it, which keeps per-batch
+outputs of a stream from rewriting everything written before.
 Spark's file commit protocol makes each log append visible only once
 complete. The store assumes a single writer at a time.
 """
@@ -21,8 +24,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-LOG_SCHEMA = "commit long, table string, path string"
+LOG_SCHEMA = "commit long, table string, path string, mode string"
 
 
 class TableStore:
@@ -41,11 +45,16 @@ class TableStore:
                 return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
 
-    def current_paths(self) -> dict[str, str]:
-        """Table name -> path of its current version (one row per table)."""
-        latest = (self._log().groupBy("table")
-                  .agg(F.max_by("path", "commit").alias("path")).collect())
-        return {r["table"]: r["path"] for r in latest}
+    def current_paths(self) -> dict[str, list[str]]:
+        """Table name -> folders of its current version: the last replacement
+        and every append committed after it."""
+        w = Window.partitionBy("table")
+        log = (self._log()
+               .withColumn("_base", F.max(F.when(F.coalesce("mode", F.lit("replace")) == "replace",
+                                                 F.col("commit"))).over(w))
+               .where(F.col("commit") >= F.coalesce("_base", F.lit(0)))
+               .groupBy("table").agg(F.sort_array(F.collect_list(F.struct("commit", "path"))).alias("v")))
+        return {r["table"]: [v["path"] for v in r["v"]] for r in log.collect()}
 
     def last_commit(self) -> int:
         row = self._log().agg(F.max("commit").alias("c")).collect()[0]
@@ -55,24 +64,27 @@ class TableStore:
         paths = self.current_paths()
         if table not in paths:
             raise KeyError(f"no committed version of {table}")
-        return self.spark.read.parquet(paths[table])
+        return self.spark.read.parquet(*paths[table])
 
     def has(self, table: str) -> bool:
         return table in self.current_paths()
 
-    def commit(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    def commit(self, tables: Mapping[str, DataFrame],
+               appends: Mapping[str, DataFrame] | None = None) -> dict[str, str]:
         """Write each DataFrame as a new version, then publish them all at once.
 
-        The data folders are written first; only when every write succeeded is
-        the single log append made that makes them current.
+        ``tables`` replace their table's current version; ``appends`` add to
+        it. The data folders are written first; only when every write
+        succeeded is the single log append made that makes them current.
         """
         commit = self.last_commit() + 1
-        written = {}
-        for name, df in tables.items():
-            path = f"{self.root}/{name}/v{commit:08d}"
-            df.write.mode("errorifexists").parquet(path)
-            written[name] = path
-        rows = [(commit, name, path) for name, path in written.items()]
+        written, rows = {}, []
+        for mode, frames in (("replace", tables), ("append", appends or {})):
+            for name, df in frames.items():
+                path = f"{self.root}/{name}/v{commit:08d}"
+                df.write.mode("errorifexists").parquet(path)
+                written[name] = path
+                rows.append((commit, name, path, mode))
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
         return written
