@@ -96,10 +96,11 @@ def apply_leave_commands(spark: SparkSession, folder: str, store: TableStore, ch
                          files_per_batch: int | None = None) -> DataFrame:
     """Apply leave submissions and approvals in event-time order.
 
-    New request ids continue above every id of the leave table and of the
-    feed as it stands when the job starts, numbering all submissions in
-    (ts, event_id) order. Approvals see the leave state left by every earlier
-    released batch. Returns the final leave table, which is also committed.
+    New request ids continue above every id of the leave table, of the feed
+    as it stands when the job starts and of every event released so far,
+    numbering all submissions in (ts, event_id) order. Approvals see the
+    leave state left by every earlier released batch. Returns the final leave
+    table, which is also committed.
     """
     t = snapshot(spark, folder)
     closure = cut_lineage(closure_of(t))
@@ -119,7 +120,10 @@ def apply_leave_commands(spark: SparkSession, folder: str, store: TableStore, ch
         return base
 
     def on_release(ready: DataFrame, st: TableStore, batch_id: int):
+        named = ready.agg(F.max("leave_request_id").alias("m")).collect()[0]["m"]
         next_id = st.read("leave_id_next").collect()[0]["next_id"]
+        if named is not None and named >= next_id:
+            next_id = named + 1
         subs = feed.submissions(ready)
         ids = W.assign_ids(subs.select("event_id", "ts"), ["ts", "event_id"],
                            spark.range(1).select(F.lit(next_id - 1).cast("bigint").alias("max_id")))
@@ -127,13 +131,14 @@ def apply_leave_commands(spark: SparkSession, folder: str, store: TableStore, ch
         sub_out = cut_lineage(submission_outcomes(t, closure, subs, ids))
         apps = feed.approvals(ready).select("event_id", "ts", "user_id", "leave_request_id")
         app_out = cut_lineage(decide_approvals(t, closure, apps, leave=current_leave(st)))
-        n_subs = ids.count()
+        top = ids.agg(F.max("new_id").alias("m")).collect()[0]["m"]
         outcomes = (sub_out.select("event_id", F.lit("submit").alias("kind"), "outcome",
                                    "leave_request_id")
                     .unionByName(app_out.select("event_id", F.lit("approve").alias("kind"),
                                                 "outcome", "leave_request_id")))
+        following = next_id if top is None else top + 1
         replace = {"leave_id_next": spark.range(1).select(
-            F.lit(next_id + n_subs).cast("bigint").alias("next_id"))}
+            F.lit(following).cast("bigint").alias("next_id"))}
         return replace, {
             "leave_added": sub_out.where(F.col("outcome") == "ok").select(*LEAVE_REQUESTS.fieldNames()),
             "leave_approved": app_out.where(F.col("outcome") == "ok").select("leave_request_id"),
