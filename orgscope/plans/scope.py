@@ -282,3 +282,44 @@ SELECT user_id, CAST(NULL AS BIGINT), ['ALL'] FROM valid WHERE sees_all
 
 VISIBLE_OWNERS_SQL = VISIBLE_OWNERS_SQL_TEMPLATE.format(user_id=ADMIN_USER)
 ROW_FILTER_SQL = ROW_FILTER_SQL_TEMPLATE.format(user_id=ADMIN_USER)
+
+# Rows of an owner-keyed table one user may see: any row under ALL (null and
+# dangling owners included), else rows owned by an OWN, TEAM or DEPARTMENT
+# owner; format with the table, its columns and the user.
+OWNED_ROWS_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+SELECT {columns} FROM {table} x
+WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
+   OR EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = {user_id} AND p.owner_id = x.employee_id)
+   OR EXISTS (SELECT 1 FROM grants g WHERE g.user_id = {user_id} AND g.scope = 'OWN'
+              AND g.employee_id = x.employee_id)
+"""
+
+PROTECT_NEW_TABLE_SQL_TEMPLATE = OWNED_ROWS_SQL_TEMPLATE.replace("{table}", "hr_events").replace(
+    "{columns}", "x.event_id, x.ts, x.op, x.employee_id, x.route")
+
+SCOPE_FUNCTION_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+SELECT o.owner_id, 1 AS ok FROM (SELECT DISTINCT employee_id AS owner_id FROM payroll) o
+WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
+   OR EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = {user_id} AND p.owner_id = o.owner_id)
+   OR EXISTS (SELECT 1 FROM grants g WHERE g.user_id = {user_id} AND g.scope = 'OWN'
+              AND g.employee_id = o.owner_id)
+"""
+
+DEPARTMENT_KEYED_FILTER_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+SELECT d.department_id, d.department_name, d.location_id FROM departments d
+WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
+   OR EXISTS (SELECT 1 FROM grants g JOIN user_scope_departments a ON a.user_id = g.user_id
+              WHERE g.user_id = {user_id} AND g.scope = 'DEPARTMENT'
+              AND a.department_id = d.department_id)
+"""
+
+SERVICE_BYPASS_SQL = """
+SELECT u.user_id, u.is_active AND EXISTS (
+  SELECT 1 FROM user_roles ur JOIN roles r ON r.role_id = ur.role_id
+  WHERE ur.user_id = u.user_id AND upper(trim(r.scope_type)) = 'ALL') AS sees_all
+FROM app_users u
+"""
+
+PROTECT_NEW_TABLE_SQL = PROTECT_NEW_TABLE_SQL_TEMPLATE.format(user_id=ADMIN_USER)
+SCOPE_FUNCTION_SQL = SCOPE_FUNCTION_SQL_TEMPLATE.format(user_id=ADMIN_USER)
+DEPARTMENT_KEYED_FILTER_SQL = DEPARTMENT_KEYED_FILTER_SQL_TEMPLATE.format(user_id=ADMIN_USER)

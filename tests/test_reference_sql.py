@@ -56,9 +56,28 @@ CASES = [
     ("approver_queue", analytics.approver_queue, analytics.APPROVER_QUEUE_SQL),
     ("access_hygiene_report", analytics.access_hygiene_report, analytics.ACCESS_HYGIENE_REPORT_SQL),
     ("scoped_reports_batch", analytics.scoped_reports_batch, analytics.SCOPED_REPORTS_BATCH_SQL),
+    ("protect_new_table", scope.protect_new_table, scope.PROTECT_NEW_TABLE_SQL),
+    ("scope_function", scope.scope_function, scope.SCOPE_FUNCTION_SQL),
+    ("department_keyed_filter", scope.department_keyed_filter, scope.DEPARTMENT_KEYED_FILTER_SQL),
+    ("service_bypass", scope.service_bypass, scope.SERVICE_BYPASS_SQL),
+    ("effective_access_grid", access.effective_access_grid, access.EFFECTIVE_ACCESS_GRID_SQL),
+    ("login_permission_drift", access.login_permission_drift, access.LOGIN_PERMISSION_DRIFT_SQL),
 ]
 
 
+@pytest.mark.parametrize("user_id", [2, 3, 7, 11, 40, 999999])
+def test_scoped_tables_for_many_principals(spark, small, user_id):
+    """Owner- and department-scoped tables agree with the SQL for principals of every kind."""
+    con = duck(small)
+    for job, template in ((scope.protect_new_table, scope.PROTECT_NEW_TABLE_SQL_TEMPLATE),
+                          (scope.scope_function, scope.SCOPE_FUNCTION_SQL_TEMPLATE),
+                          (scope.department_keyed_filter, scope.DEPARTMENT_KEYED_FILTER_SQL_TEMPLATE),
+                          (scope.row_filter, scope.ROW_FILTER_SQL_TEMPLATE)):
+        got = job(spark, small, user_id=user_id).collect()
+        want = con.execute(template.format(user_id=user_id)).fetchall()
+        assert_same_bag(got, want, f"{job.__name__} for user {user_id}")
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, request, tables, name, job, sql):
