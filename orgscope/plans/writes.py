@@ -19,7 +19,7 @@ from orgscope.operators import writes as W
 from orgscope.operators.decisions import decide_approvals, decide_submissions
 from orgscope.operators.integrity import MAX_LENGTHS
 from orgscope.operators.scope import resolve_principal, row_filter
-from orgscope.plans.common import closure_of, snapshot
+from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_of, snapshot
 from orgscope.session import cut_lineage, scratch_path
 from orgscope.sources.schemas import EMPLOYEES, LEAVE_REQUESTS, MONEY, PAYROLL
 from orgscope.sources.store import TableStore
@@ -311,3 +311,33 @@ def bulk_load(spark: SparkSession, folder: str, store_root: str | None = None) -
     store = _store(spark, store_root)
     store.commit({"employees": t.employees.unionByName(loaded), "bulk_load_rejected": rejected})
     return loaded
+
+
+# DuckDB reference SQL: every approval judged on its own, then only the
+# earliest authorised one per request stays 'ok'.
+APPROVE_LEAVE_SQL = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """,
+apps AS (
+  SELECT DISTINCT event_id, ts, user_id, leave_request_id FROM hr_events
+  WHERE upper(trim(route)) = 'PATCH /LEAVE/{ID}/APPROVE'
+), judged AS (
+  SELECT a.event_id, a.ts, a.user_id, a.leave_request_id,
+    CASE
+      WHEN u.user_id IS NULL OR NOT u.is_active THEN 'unauthenticated'
+      WHEN NOT EXISTS (SELECT 1 FROM user_roles ur JOIN role_permissions rp ON rp.role_id = ur.role_id
+                       JOIN permissions p ON p.permission_id = rp.permission_id
+                       WHERE ur.user_id = a.user_id AND p.code = 'leave:approve') THEN 'forbidden'
+      WHEN r.leave_request_id IS NULL
+           OR NOT (EXISTS (SELECT 1 FROM valid v WHERE v.user_id = a.user_id AND v.sees_all)
+                   AND EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = r.employee_id)
+                   OR EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = a.user_id
+                              AND p.owner_id = r.employee_id))
+           OR coalesce(upper(trim(r.status)), '') <> 'PENDING' THEN 'not_found'
+      ELSE 'ok' END AS pre
+  FROM apps a LEFT JOIN app_users u ON u.user_id = a.user_id
+  LEFT JOIN leave_requests r ON r.leave_request_id = a.leave_request_id
+)
+SELECT event_id, user_id, leave_request_id,
+  CASE WHEN pre = 'ok' AND row_number() OVER (PARTITION BY leave_request_id, pre ORDER BY ts, event_id) > 1
+       THEN 'not_found' ELSE pre END AS outcome
+FROM judged
+"""

@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_bag, duck
 from orgscope.operators.scope import PermissionDenied, resolve_principal
-from orgscope.plans import access, analytics, hierarchy, integrity, reports, scope
+from orgscope.plans import access, analytics, hierarchy, integrity, reports, scope, writes
 from orgscope.plans.common import snapshot
 
 CASES = [
@@ -62,6 +62,8 @@ CASES = [
     ("service_bypass", scope.service_bypass, scope.SERVICE_BYPASS_SQL),
     ("effective_access_grid", access.effective_access_grid, access.EFFECTIVE_ACCESS_GRID_SQL),
     ("login_permission_drift", access.login_permission_drift, access.LOGIN_PERMISSION_DRIFT_SQL),
+    ("authorize_requests", access.authorize_requests, access.AUTHORIZE_REQUESTS_SQL),
+    ("approve_leave", writes.approve_leave, writes.APPROVE_LEAVE_SQL),
 ]
 
 
