@@ -49,9 +49,12 @@ def location_of(dept):
     return 1 if dept in (1, 2) else 2
 
 
+def money(value) -> Decimal:
+    return Decimal(value).quantize(Decimal("0.01"))
+
+
 def tables(employees=PEOPLE, extra_roles=()):
     day = dt.date.fromisoformat
-    money = lambda v: Decimal(v).quantize(Decimal("0.01"))
     return {
         "locations": [(1, "Office A", "Country A"), (2, "Office B", "Country B")],
         "departments": [(1, "Executive", 1), (2, "Engineering", 1), (3, "HR", 2), (4, "Finance", 2),
