@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orgscope.operators.hierarchy import hierarchy_closure
+from orgscope.sources.schemas import HIERARCHY_CLOSURE
 from orgscope.sources.tables import Tables
 
 CLOSURE = "hierarchy_closure"
@@ -27,6 +28,17 @@ def closure_of(t: Tables) -> DataFrame:
     return frames[CLOSURE]
 
 
+def closure_for(t: Tables, p) -> DataFrame:
+    """The closure if principal ``p``'s scope reads it, else an empty one.
+
+    Only a TEAM grant of a valid, linked account without ALL looks into the
+    closure, so every other principal's job skips building it.
+    """
+    if p.valid and not p.sees_all and "TEAM" in p.scopes and p.employee_id is not None:
+        return closure_of(t)
+    return t.spark.createDataFrame([], HIERARCHY_CLOSURE)
+
+
 # DuckDB reference SQL shared by the reference queries of the jobs: the
 # closure as a recursive walk up manager_id (minimum depth per pair), and the
 # visible (user_id, owner_id) pairs of valid accounts without ALL, written as

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orgscope.functions.money import rupees
 from orgscope.operators import reports
 from orgscope.operators.scope import resolve_principal
-from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_of, snapshot
+from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 
 ADMIN_USER = 1
 
@@ -23,7 +23,7 @@ def employee_directory(spark: SparkSession, folder: str, user_id=ADMIN_USER) ->
     t = snapshot(spark, folder)
     p = resolve_principal(t, user_id)
     reports.require(p, "employee:read")
-    return reports.employee_directory(t, p, closure_of(t))
+    return reports.employee_directory(t, p, closure_for(t, p))
 
 
 def payroll_register(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
@@ -31,7 +31,7 @@ def payroll_register(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> Da
     t = snapshot(spark, folder)
     p = resolve_principal(t, user_id)
     reports.require(p, "payroll:read")
-    return reports.payroll_register(t, p, closure_of(t))
+    return reports.payroll_register(t, p, closure_for(t, p))
 
 
 def leave_register(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
@@ -39,7 +39,7 @@ def leave_register(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> Data
     t = snapshot(spark, folder)
     p = resolve_principal(t, user_id)
     reports.require(p, "leave:read")
-    return reports.leave_register(t, p, closure_of(t))
+    return reports.leave_register(t, p, closure_for(t, p))
 
 
 def report_format(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:

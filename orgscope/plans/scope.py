@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgscope.operators import scope as S
-from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_of, snapshot
+from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 from orgscope.sources.schemas import PROTECTED_TABLES
 
 ADMIN_USER = 1
@@ -41,14 +41,15 @@ def scope_department(spark: SparkSession, folder: str) -> DataFrame:
 def visible_owners(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
     """The employees one user may see, failing closed for a bad principal."""
     t = snapshot(spark, folder)
-    return S.visible_owners(t, S.resolve_principal(t, user_id), closure_of(t))
+    p = S.resolve_principal(t, user_id)
+    return S.visible_owners(t, p, closure_for(t, p))
 
 
 def row_filter(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
     """The leave table limited to the rows one user may see."""
     t = snapshot(spark, folder)
     p = S.resolve_principal(t, user_id)
-    return S.row_filter(t.leave_requests, "employee_id", t, p, closure_of(t))
+    return S.row_filter(t.leave_requests, "employee_id", t, p, closure_for(t, p))
 
 
 def fail_closed(spark: SparkSession, folder: str, principal="1") -> DataFrame:
@@ -59,7 +60,7 @@ def fail_closed(spark: SparkSession, folder: str, principal="1") -> DataFrame:
     """
     t = snapshot(spark, folder)
     p = S.resolve_principal(t, principal)
-    closure = closure_of(t)
+    closure = closure_for(t, p)
     counts = None
     for name in PROTECTED_TABLES:
         scoped = S.row_filter(t[name], "employee_id", t, p, closure)
@@ -130,7 +131,7 @@ def protect_new_table(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> D
     t = snapshot(spark, folder)
     p = S.resolve_principal(t, user_id)
     events = t.hr_events.select("event_id", "ts", "op", "employee_id", "route")
-    return S.row_filter(events, "employee_id", t, p, closure_of(t))
+    return S.row_filter(events, "employee_id", t, p, closure_for(t, p))
 
 
 def entitlement_matrix(spark: SparkSession, folder: str) -> DataFrame:

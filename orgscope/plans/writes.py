@@ -19,7 +19,7 @@ from orgscope.operators import writes as W
 from orgscope.operators.decisions import decide_approvals, decide_submissions
 from orgscope.operators.integrity import MAX_LENGTHS
 from orgscope.operators.scope import resolve_principal, row_filter
-from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_of, snapshot
+from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 from orgscope.session import cut_lineage, scratch_path
 from orgscope.sources.schemas import EMPLOYEES, LEAVE_REQUESTS, MONEY, PAYROLL
 from orgscope.sources.store import TableStore
@@ -45,7 +45,7 @@ def block_insert(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     t = snapshot(spark, folder)
     p = resolve_principal(t, user_id)
     candidates = t.leave_requests
-    offenders = cut_lineage(W.outside_scope(candidates, "employee_id", t, p, closure_of(t))
+    offenders = cut_lineage(W.outside_scope(candidates, "employee_id", t, p, closure_for(t, p))
                             .select("leave_request_id", "employee_id"))
     if offenders.isEmpty():
         _store(spark, store_root).commit({"leave_requests": t.leave_requests.unionByName(candidates)})
@@ -62,7 +62,7 @@ def block_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     """
     t = snapshot(spark, folder)
     p = resolve_principal(t, user_id)
-    closure = closure_of(t)
+    closure = closure_for(t, p)
     managers = t.employees.where(F.col("manager_id").isNotNull()) \
         .select("employee_id", F.col("manager_id").alias("new_employee_id"))
     touched = row_filter(t.payroll, "employee_id", t, p, closure).join(managers, "employee_id")
@@ -83,7 +83,7 @@ def scoped_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     t = snapshot(spark, folder)
     p = resolve_principal(t, user_id)
     new, hits = W.update_where_visible(
-        t.leave_requests, "leave_request_id", "employee_id", t, p, closure_of(t),
+        t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
         norm_token("status") == "PENDING", {"status": F.lit("APPROVED")})
     store = _store(spark, store_root)
     store.commit({"leave_requests": new, "scoped_update_keys": hits})
@@ -96,7 +96,7 @@ def scoped_delete(spark: SparkSession, folder: str, user_id=ADMIN_USER, cutoff:
     t = snapshot(spark, folder)
     p = resolve_principal(t, user_id)
     new, hits = W.delete_where_visible(
-        t.leave_requests, "leave_request_id", "employee_id", t, p, closure_of(t),
+        t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
         F.col("end_date") < F.to_date(F.lit(cutoff)))
     store = _store(spark, store_root)
     store.commit({"leave_requests": new, "scoped_delete_keys": hits})

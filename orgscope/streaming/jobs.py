@@ -29,7 +29,7 @@ from orgscope.operators import writes as W
 from orgscope.operators.decisions import authorize_calls, decide_approvals
 from orgscope.operators.hierarchy import hierarchy_closure
 from orgscope.operators.scope import resolve_principal, row_filter
-from orgscope.plans.common import CLOSURE, closure_of, snapshot
+from orgscope.plans.common import CLOSURE, closure_for, closure_of, snapshot
 from orgscope.plans.writes import id_floor, submission_outcomes
 from orgscope.session import cut_lineage
 from orgscope.sources.schemas import HR_EVENTS, LEAVE_REQUESTS, PAYROLL
@@ -51,7 +51,7 @@ def scope_stream(spark: SparkSession, folder: str, user_id, sink: str, checkpoin
     def deliver(batch: DataFrame, batch_id: int) -> None:
         t = snapshot(spark, folder)
         p = resolve_principal(t, user_id)
-        rows = row_filter(batch, "employee_id", t, p, closure_of(t))
+        rows = row_filter(batch, "employee_id", t, p, closure_for(t, p))
         rows.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
     (stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
