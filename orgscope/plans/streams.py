@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orgscope.plans.access import AUTHORIZE_REQUESTS_SQL
 from orgscope.plans.common import CLOSURE
+from orgscope.plans.scope import OWNED_ROWS_SQL_TEMPLATE
 from orgscope.session import scratch_path
 from orgscope.sources.schemas import PAYROLL
 from orgscope.sources.store import TableStore
@@ -53,3 +55,11 @@ def stream_authorize_requests(spark: SparkSession, folder: str, root: str | None
     store, checkpoint = _workspace(spark, "stream_authorize_requests", root)
     jobs.authorize_stream(spark, folder, store, checkpoint, files_per_batch)
     return store.read("decisions")
+
+
+# DuckDB reference SQL: once the streams have read everything, they equal
+# the batch results - every pay record user 1 may see, and the batch call
+# decisions.
+STREAM_ROW_FILTER_SQL = OWNED_ROWS_SQL_TEMPLATE.format(
+    table="payroll", columns=", ".join(f"x.{c}" for c in PAYROLL.fieldNames()), user_id=ADMIN_USER)
+STREAM_AUTHORIZE_REQUESTS_SQL = AUTHORIZE_REQUESTS_SQL

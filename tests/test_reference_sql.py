@@ -64,6 +64,7 @@ CASES = [
     ("login_permission_drift", access.login_permission_drift, access.LOGIN_PERMISSION_DRIFT_SQL),
     ("authorize_requests", access.authorize_requests, access.AUTHORIZE_REQUESTS_SQL),
     ("approve_leave", writes.approve_leave, writes.APPROVE_LEAVE_SQL),
+    ("api_decision_counts", access.api_decision_counts, access.API_DECISION_COUNTS_SQL),
 ]
 
 
