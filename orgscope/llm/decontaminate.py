@@ -46,22 +46,21 @@ def _bit(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BITS)
 
 
-def align(item: np.ndarray, text: np.ndarray, free_start: bool = True) -> tuple[int, int]:
-    """(edits, end in ``text``) of the best occurrence of ``item`` that starts in the band.
+def align(item: np.ndarray, text: np.ndarray, budget: int, anchored: bool = False) -> tuple[int, int]:
+    """(edits, end in ``text``) of the best occurrence of ``item``, starting anywhere or, ``anchored``, at the beginning.
 
-    The band holds the diagonals 0 to len(text) - len(item). Without ``free_start`` the
-    occurrence starts at the beginning of ``text``.
+    Only diagonals from -budget to len(text) - len(item) + budget are held.
     """
-    width = max(len(text) - len(item), 0) + 1
-    text = np.append(text, np.zeros(max(len(item) + width - len(text), 0), np.uint8))
+    width = max(len(text) - len(item), 0) + 2 * budget + 1
+    text = np.concatenate([np.zeros(budget, np.uint8), text, np.zeros(len(item) + width, np.uint8)])
     steps = np.arange(width)
-    row = np.zeros(width, dtype=np.int64) if free_start else steps.copy()
+    row = np.where(steps < budget, len(item) + 1, steps - budget) if anchored else np.zeros(width, dtype=np.int64)
     for i, byte in enumerate(item.tolist()):
         new = row + (text[i:i + width] != byte)
         new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
     best = int(row.argmin())
-    return int(row[best]), len(item) + best
+    return int(row[best]), len(item) + best - budget
 
 
 class Passages:
@@ -126,12 +125,11 @@ class Passages:
                 if exact >= 0:
                     yield row, item_id, a + exact - int(offsets[row]), a + exact + len(item) - int(offsets[row]), 0
                     continue
-                padded = np.append(data[a:z], np.zeros(budget, np.uint8))
-                edits, stop = align(item, padded)
+                edits, stop = align(item, data[a:z], budget)
                 if edits <= budget:
                     stop = min(stop, z - a)
-                    back = np.append(data[a:a + stop][::-1][:len(item) + budget], np.zeros(budget, np.uint8))
-                    begin = max(stop - align(item[::-1], back, free_start=False)[1], 0)
+                    before = data[a:a + stop][::-1][:len(item) + budget]
+                    begin = max(stop - align(item[::-1], before, budget, anchored=True)[1], 0)
                     yield row, item_id, a + begin - int(offsets[row]), a + stop - int(offsets[row]), edits
 
 

@@ -91,8 +91,10 @@ def estimate_accuracies(patterns: dict[str, int], rounds: int = 200, trust: floa
     votes that only ever point one way cannot settle it. For the same reason ``trust`` adds a
     prior: that share of a heuristic's votes for bad counts as right beforehand.
     """
+    if not patterns:
+        return 0.5, np.zeros((len(HEURISTICS), 3))
     keys = list(patterns)
-    votes = np.array([["gb-".index(v) for v in k] for k in keys]).reshape(len(keys), len(HEURISTICS))
+    votes = np.array([["gb-".index(v) for v in k] for k in keys])
     weight = np.array([patterns[k] for k in keys], dtype=float)
     bad = (votes == 1).sum(axis=1)
     good = np.where(bad == 0, 0.98, 0.02)

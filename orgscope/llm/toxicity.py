@@ -122,8 +122,10 @@ def toxic_features(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
             words_found.update({f: min(n, 4) for f, n in own.items()})
         return found, words_found
 
+    if not toxic or not clean:
+        return set()
     (there, words_there), (elsewhere, _) = count(toxic), count(clean)
-    surprise = np.log((len(toxic) + len(clean)) / max(len(toxic), 1)) or 0.1
+    surprise = np.log((len(toxic) + len(clean)) / len(toxic))
     least, texts = (np.log(len(there) + 1) + 3) / surprise, max(2, 0.03 * len(toxic))
     return {f for f, n in there.items() if n >= texts and words_there[f] >= least and elsewhere[f] <= 0.02 * n}
 
@@ -137,6 +139,9 @@ def train(texts: Iterable[tuple[str, int]], rounds: int = 60, rate: float = 0.5,
     if not labels:
         return ToxicField()
     stems = {w[:STEM] for words in split[1] for w in set(words) if not labels.isdisjoint(features(w))}
+    # Longer beginnings carry weight only where the stem alone leaves doubt; else they would take
+    # over part of its weight, and words with new endings would pass.
+    doubtful = {w[:STEM] for words in split[0] + split[1] for w in set(words) if w[:STEM] in stems and labels.isdisjoint(features(w))}
     vocabulary: dict[str, int] = {}
     x_rows, y_rows = [], []
     for words in split[0] + split[1]:
@@ -150,7 +155,8 @@ def train(texts: Iterable[tuple[str, int]], rounds: int = 60, rate: float = 0.5,
             x, y = np.full((WINDOW, 4), -1), np.zeros(WINDOW, dtype=np.int64)
             for k, w in enumerate(words[begin:after]):
                 if w[:STEM] in stems:
-                    x[k] = [vocabulary.setdefault(f, len(vocabulary)) for f in features(w)]
+                    own = features(w) if w[:STEM] in doubtful else features(w)[:1]
+                    x[k, :len(own)] = [vocabulary.setdefault(f, len(vocabulary)) for f in own]
                     y[k] = not labels.isdisjoint(features(w))
             x_rows.append(x)
             y_rows.append(y)

@@ -77,14 +77,20 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     n, bad = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = ((bad or 0.0) + 0.5) / ((n or 0) + 1)
 
-    def shrunk(groups: DataFrame, parent: str, out: str) -> DataFrame:
-        weight = _prior(groups, parent)
-        return groups.withColumn(out, (F.col("bad") + weight * F.col(parent)) / (F.col("n") + weight)).withColumn("weight", F.lit(weight))
+    # What a group shrinks towards leaves out the group itself, so that no page counts twice.
+    def others(total: str, n: str, share: str, weight: float):
+        return (F.col(f"bad_{total}") - F.col("bad") + weight * F.col(share)) / (F.col(n) - F.col("n") + weight)
 
     summed = lambda *by: hosts.groupBy(*by).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = shrunk(summed("suffix").withColumn("overall", F.lit(overall)), "overall", "of_suffix")
-    domains = shrunk(summed("domain", "suffix").join(suffixes.select("suffix", "of_suffix"), "suffix"), "of_suffix", "of_domain")
-    rated = shrunk(hosts.join(domains.select("domain", "suffix", "of_domain"), ["domain", "suffix"]), "of_domain", "bad_share")
+    suffixes = summed("suffix").withColumn("overall", F.lit(overall))
+    of_suffix = others("suffix", "n_suffix", "overall", _prior(suffixes, "overall"))
+    domains = (summed("domain", "suffix").join(suffixes.withColumnsRenamed({"n": "n_suffix", "bad": "bad_suffix"}), "suffix")
+               .withColumn("of_suffix", of_suffix))
+    of_domain = others("domain", "n_domain", "of_suffix", _prior(domains, "of_suffix"))
+    rated = (hosts.join(domains.select("domain", "suffix", "of_suffix", F.col("n").alias("n_domain"), F.col("bad").alias("bad_domain")), ["domain", "suffix"])
+             .withColumn("of_domain", of_domain))
+    weight = _prior(rated, "of_domain")
+    rated = (rated.withColumn("bad_share", (F.col("bad") + weight * F.col("of_domain")) / (F.col("n") + weight)).withColumn("weight", F.lit(weight)))
     reach = z * F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("n") + F.col("weight") + 1))
     return rated.select("host", "bad_share", F.greatest(F.col("bad_share") - reach, F.lit(0.0)).alias("at_least"),
                         F.least(F.col("bad_share") + reach, F.lit(1.0)).alias("at_most"))

@@ -33,7 +33,7 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 
-def payload_chunks(pages: DataFrame, id_col: str, url_col: str, payload_col: str, least: int) -> DataFrame:
+def payload_chunks(pages: DataFrame, id_col: str, url_col: str, payload_col: str, least: int, chunk: int) -> DataFrame:
     """Chunk rows of all records, each record's in order, with its type and the page it refers to."""
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     records = (pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
@@ -41,12 +41,12 @@ def payload_chunks(pages: DataFrame, id_col: str, url_col: str, payload_col: str
     repeated = (records.where(F.col("payload_bytes") >= least).groupBy("digest")
                 .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     revisit = F.coalesce(F.col("page_id") != F.col("first_id"), F.lit(False))
-    last = F.when(F.col("revisit"), 0).otherwise(F.greatest(F.ceil(F.col("payload_bytes") / CHUNK) - 1, F.lit(0))).cast("int")
+    last = F.when(F.col("revisit"), 0).otherwise(F.greatest(F.ceil(F.col("payload_bytes") / chunk) - 1, F.lit(0))).cast("int")
     return (records.join(repeated, "digest", "left").withColumn("revisit", revisit).withColumn("last", last)
             .withColumn("chunk_no", F.explode(F.sequence(F.lit(0), "last")))
             .select("page_id", "url", "digest", "payload_bytes", F.when(F.col("revisit"), F.col("first_id")).alias("refers_to"),
                     "chunk_no", (F.col("chunk_no") == F.col("last")).alias("is_last"),
-                    F.when(~F.col("revisit"), F.expr(f"substring(payload, chunk_no * {CHUNK} + 1, {CHUNK})")).alias("data")))
+                    F.when(~F.col("revisit"), F.expr(f"substring(payload, chunk_no * {chunk} + 1, {chunk})")).alias("data")))
 
 
 def record_head(page_id: int | None, url: str | None, digest: str, payload_bytes: int, refers_to: int | None, date: str) -> bytes:
@@ -64,7 +64,7 @@ def record_head(page_id: int | None, url: str | None, digest: str, payload_bytes
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-                  least: int = 100, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+                  least: int = 100, date: str = "1970-01-01T00:00:00Z", chunk: int = CHUNK) -> DataFrame:
     """Write one record per row of ``pages`` into compressed WARC files below ``folder``; return their manifest.
 
     Of records with equal payloads of at least ``least`` bytes, the one with the smallest id is
@@ -91,11 +91,11 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
     spark = pages.sparkSession
-    payload_chunks(pages, id_col, url_col, payload_col, least).mapInArrow(write, "path string, records long").write.parquet(f"{folder}/manifest")
+    payload_chunks(pages, id_col, url_col, payload_col, least, chunk).mapInArrow(write, "path string, records long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def _records(stream) -> Iterator[tuple[dict, int, bool, bytes, str, int]]:
+def _records(stream, chunk: int) -> Iterator[tuple[dict, int, bool, bytes, str, int]]:
     """(headers, chunk number, whether the last, bytes, digest so far, payload bytes) from one file."""
     def headers() -> dict[str, str]:
         out = {}
@@ -115,7 +115,7 @@ def _records(stream) -> Iterator[tuple[dict, int, bool, bytes, str, int]]:
             continue
         digest, left, n = hashlib.sha256(), length, 0
         while True:
-            data = stream.read(min(CHUNK, left))
+            data = stream.read(min(chunk, left))
             if left and not data:
                 raise EOFError(f"record {head['warc-record-id']} is cut off")
             digest.update(data)
@@ -128,7 +128,7 @@ def _records(stream) -> Iterator[tuple[dict, int, bool, bytes, str, int]]:
                 break
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive(spark: SparkSession, folder: str, chunk: int = CHUNK) -> DataFrame:
     """Chunk rows of an archive: page_id, url, record_type, refers_to, payload_bytes, chunk_no, is_last, data, digest.
 
     ``digest`` is the SHA-256 of the payload up to and with this chunk, so the last chunk
@@ -145,7 +145,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
             for path in paths.path:
                 rows, held = [], 0
                 with where.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
-                    for head, n, last, data, digest, length in _records(stream):
+                    for head, n, last, data, digest, length in _records(stream, chunk):
                         rows.append((page(head["warc-record-id"]), head.get("warc-target-uri"), head["warc-type"],
                                      page(head.get("warc-refers-to")), length, n, last, data, digest))
                         held += len(data) + 500
