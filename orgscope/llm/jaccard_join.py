@@ -34,7 +34,7 @@ from orgscope.llm.components import connected_components
 from orgscope.session import scratch_path
 
 #: Shingles that a task groups at a time; 16 bytes each, a few times over.
-RANGE_TOKENS = 2_000_000
+RANGE_TOKENS = 1_000_000
 #: Shingles found in more entities than this are indexed by twos.
 FREQUENT = 64
 #: Entities compared with one another in one task.
