@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgscope.session import scratch_path
+
 #: Two-label public suffixes; a registered domain below them has three labels.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "or.jp", "ne.jp",
                       "co.in", "com.br", "com.cn", "com.mx", "com.tr", "co.za", "co.kr")
@@ -105,7 +107,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], bad: Column,
     outcome of a page, null where there is none. A null url, or one without ://, has an empty
     host, whose pages share one reputation. Repeated rows are judged each.
     """
-    judged = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), bad.alias("bad"))
+    # Outcomes may follow from the page itself, so they are worked out once and written.
+    judged = scratch_path(pages.sparkSession, "urls")
+    (pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), bad.alias("bad"))
+     .write.parquet(judged))
+    judged = pages.sparkSession.read.parquet(judged)
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     reputation = host_reputation(judged.select("host", "bad"))
     return (judged.drop("bad").withColumn("rule", rule).withColumn("by_rule", verdict)
