@@ -5,7 +5,7 @@ destroys it. So every write goes to a new version folder, never the one being
 read, and a commit publishes a set of table versions together by appending one
 manifest row per table to the store's log:
 
-    <root>/<table>/v<commit>/          data of one version (Parquet)
+    <root>/<table>/v<commit>-<id>/     data of one version (Parquet), a new folder for each attempt
     <root>/_log/                       JSON rows (commit, table, path)
 
 Readers resolve the current version of a table from the committed log, so
@@ -14,12 +14,16 @@ fails before its commit leaves the previous versions current and intact.
 A commit may also *append* to a table: the new folder then adds to the
 table's current version instead of replacing it, which keeps per-batch
 outputs of a stream from rewriting everything written before.
+A *provisional* commit is current like any other until ``drop_provisional``
+voids it and all that followed: results of a stream's open end are published
+that way and replaced when the stream goes on.
 Spark's file commit protocol makes each log append visible only once
 complete. The store assumes a single writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +42,16 @@ class TableStore:
         self.log_path = f"{self.root}/_log"
 
     def _log(self) -> DataFrame:
+        """Log rows in force: those of commits that no later row voids."""
+        log = self._rows()
+        # A void row of commit n names the last commit that stays, c: c + 1 to n - 1 are void.
+        void = log.where("mode = 'void'").select(F.col("commit").alias("_n"), F.col("path").cast("long").alias("_c"))
+        return (log.where("mode <> 'void'")
+                .join(void, (F.col("commit") > F.col("_c")) & (F.col("commit") < F.col("_n")), "left_anti"))
+
+    def _rows(self) -> DataFrame:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path).fillna("replace", ["mode"])
         except Exception as exc:  # an empty store has no log folder yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], LOG_SCHEMA)
@@ -49,7 +61,7 @@ class TableStore:
         """Table name -> folders of its current version: the last replacement
         and every append committed after it."""
         w = Window.partitionBy("table")
-        log = (self._log()
+        log = (self._log().where("mode <> 'provisional'")
                .withColumn("_base", F.max(F.when(F.coalesce("mode", F.lit("replace")) == "replace",
                                                  F.col("commit"))).over(w))
                .where(F.col("commit") >= F.coalesce("_base", F.lit(0)))
@@ -57,7 +69,7 @@ class TableStore:
         return {r["table"]: [v["path"] for v in r["v"]] for r in log.collect()}
 
     def last_commit(self) -> int:
-        row = self._log().agg(F.max("commit").alias("c")).collect()[0]
+        row = self._rows().agg(F.max("commit").alias("c")).collect()[0]
         return row["c"] or 0
 
     def read(self, table: str) -> DataFrame:
@@ -70,7 +82,7 @@ class TableStore:
         return table in self.current_paths()
 
     def commit(self, tables: Mapping[str, DataFrame],
-               appends: Mapping[str, DataFrame] | None = None) -> dict[str, str]:
+               appends: Mapping[str, DataFrame] | None = None, provisional: bool = False) -> dict[str, str]:
         """Write each DataFrame as a new version, then publish them all at once.
 
         ``tables`` replace their table's current version; ``appends`` add to
@@ -81,10 +93,20 @@ class TableStore:
         written, rows = {}, []
         for mode, frames in (("replace", tables), ("append", appends or {})):
             for name, df in frames.items():
-                path = f"{self.root}/{name}/v{commit:08d}"
+                path = f"{self.root}/{name}/v{commit:08d}-{uuid.uuid4().hex[:12]}"
                 df.write.mode("errorifexists").parquet(path)
                 written[name] = path
                 rows.append((commit, name, path, mode))
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.log_path))
+        if provisional:
+            rows.append((commit, "", "", "provisional"))
+        self._append(rows)
         return written
+
+    def _append(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+
+    def drop_provisional(self) -> None:
+        """Return to the state before the first provisional commit in force, if there is one."""
+        first = self._log().where("mode = 'provisional'").agg(F.min("commit")).first()[0]
+        if first is not None:
+            self._append([(self.last_commit() + 1, "", str(first - 1), "void")])

@@ -10,10 +10,15 @@ a *reorder buffer* until no earlier event can still arrive:
 Every event stamped before the watermark has arrived, because it was
 received before the latest arrival. So each micro-batch releases the
 buffered events stamped before the watermark, in order, and keeps the rest.
-An arriving event stamped before the watermark of an earlier release must be
-a copy of an event already released, and is dropped; copies of buffered
-events are dropped by event_id. The buffer therefore holds only about one
-lateness window of events, whatever the length of the feed.
+An arriving event stamped before the watermark of an earlier release is a
+copy of an event already released, and is dropped, unless it came later than
+the lateness allows: such events go to the side table ``late_events``. Copies
+of buffered events are dropped by event_id. The buffer therefore holds only
+about one lateness window of events, whatever the length of the feed.
+
+A run that reaches the end of its input publishes the result over the buffered
+events too, but provisionally: the next run first returns to the state at the
+watermark, so an event that arrives between two runs still takes its place.
 
 The buffer, the watermark and every job output live in one versioned
 ``TableStore`` and are published together by one commit per micro-batch.
@@ -36,6 +41,7 @@ from orgscope.sources.store import TableStore
 
 DEFAULT_LATENESS = dt.timedelta(days=3)
 BUFFER = "stream_buffer"
+LATE = "late_events"
 PROGRESS = "stream_progress"
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -52,14 +58,13 @@ def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
                 files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files of table ``name`` in ``folder``.
 
-    The source picks up ``name.parquet`` and any later files named
-    ``name*.parquet`` (new deliveries), oldest first.
+    The source picks up ``name.parquet``, a file or a folder of part files, and
+    any later ones named ``name*.parquet`` (new deliveries), oldest first.
     """
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-              .option("latestFirst", "false"))
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _progress(store: TableStore):
@@ -91,7 +96,10 @@ class ReorderBuffer:
             return  # already committed: a replay after a failure
         released_before = prog["released_before"] if prog is not None else None
         new = batch.dropDuplicates(["event_id"])
+        late = None
         if released_before is not None:
+            allowed = F.make_dt_interval(secs=F.lit(self.lateness.total_seconds()))
+            late = new.where((F.col("ts") < F.lit(released_before)) & (F.col("received_at") > F.col("ts") + allowed))
             new = new.where(F.col("ts") >= F.lit(released_before))
         buffered = self._buffered()
         new = new.join(buffered.select("event_id"), "event_id", "left_anti")
@@ -102,45 +110,40 @@ class ReorderBuffer:
         watermark = None if max_received is None else max_received - self.lateness
         if released_before is not None and (watermark is None or watermark < released_before):
             watermark = released_before
-        self._release(pool, watermark, batch_id, max_received)
+        self._release(pool, watermark, batch_id, max_received, late=late)
 
     def flush(self) -> None:
-        """Release everything still buffered (the feed has ended)."""
+        """Publish, provisionally, the result over everything still buffered."""
         prog = _progress(self.store)
         if prog is None or not self.store.has(BUFFER):
             return
         pool = self._buffered()
-        last = pool.agg(F.max("ts").alias("m")).collect()[0]["m"]
-        if last is None:
-            return
-        # Same batch id: a later micro-batch of a resumed feed is still new.
-        # Everything up to the last released stamp is now final.
-        self._release(pool, None, prog["batch_id"], prog["max_received"],
-                      final=True, released_before=last + dt.timedelta(microseconds=1))
+        if not pool.isEmpty():
+            self._release(pool, None, prog["batch_id"], prog["max_received"], final=True)
 
     def _release(self, pool: DataFrame, watermark, batch_id: int, max_received,
-                 final: bool = False, released_before=None) -> None:
-        spark = self.store.spark
+                 final: bool = False, late: DataFrame | None = None) -> None:
         if final or watermark is None:
             ready, rest = pool, pool.where(F.lit(False))
         else:
             ready = pool.where(F.col("ts") < F.lit(watermark))
             rest = pool.where(F.col("ts") >= F.lit(watermark))
-            released_before = watermark
         replace, append = self.on_release(ready, self.store, batch_id)
         tables = dict(replace)
         tables[BUFFER] = rest
-        tables[PROGRESS] = spark.createDataFrame(
-            [(batch_id, max_received, released_before)], PROGRESS_SCHEMA)
-        self.store.commit(tables, appends=append)
+        tables[PROGRESS] = self.store.spark.createDataFrame(
+            [(batch_id, max_received, watermark)], PROGRESS_SCHEMA)
+        appends = dict(append) if late is None else {**append, LATE: late}
+        self.store.commit(tables, appends=appends, provisional=final)
 
 
 def run_ordered(stream: DataFrame, buffer: ReorderBuffer, checkpoint: str) -> None:
-    """Run ``stream`` through ``buffer`` over all available input, then flush.
+    """Run ``stream`` through ``buffer`` over all available input, then publish the open end.
 
     Progress is kept in ``checkpoint``; a restart continues from the last
     committed micro-batch.
     """
+    buffer.store.drop_provisional()
     query = (stream.writeStream.foreachBatch(buffer.process)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -149,7 +149,7 @@ def apply_leave_commands(spark: SparkSession, folder: str, store: TableStore, ch
                 .where(F.col("route").isNotNull()),
                 ReorderBuffer(store, HR_EVENTS, on_release), checkpoint)
     final = current_leave(store)
-    store.commit({"leave_requests": final})
+    store.commit({"leave_requests": final}, provisional=True)
     return store.read("leave_requests")
 
 

@@ -19,6 +19,7 @@ from conftest import assert_same_bag
 from orgscope.operators import scope as SC
 from orgscope.plans import access, changes, streams, writes
 from orgscope.plans.common import closure_of, snapshot
+from orgscope.streaming.buffer import DEFAULT_LATENESS
 
 
 def split_folder(src: str, dst: str, table: str, parts: int, present: int | None = None) -> list[str]:
@@ -106,3 +107,26 @@ def test_closure_stream_equals_batch(spark, small, tmp_path):
     got = streams.stream_closure(spark, folder, root=str(tmp_path / "run"), files_per_batch=1)
     want = changes.closure_incremental(spark, small)
     assert_same_bag(got.collect(), want.collect(), "closure after the change feed")
+
+
+@pytest.mark.parametrize("job,batch", [(streams.stream_authorize_requests, access.authorize_requests),
+                                       (streams.stream_closure, changes.closure_incremental)])
+def test_late_events_between_two_runs_keep_their_place(spark, small, tmp_path, job, batch):
+    """The feed is a folder of part files; events delivered after the first run precede some that it has read."""
+    folder, root = str(tmp_path / "in"), str(tmp_path / "run")
+    os.makedirs(f"{folder}/hr_events.parquet")
+    for f in os.listdir(small):
+        if f.endswith(".parquet") and f != "hr_events.parquet":
+            os.symlink(f"{small}/{f}", f"{folder}/{f}")
+    data = pq.read_table(f"{small}/hr_events.parquet")
+    middle = data.num_rows // 2
+    stamps, received = data["ts"].to_pylist(), data["received_at"].to_pylist()
+    last = max(range(middle), key=lambda i: received[i])
+    open_end = [i for i in range(middle) if i != last and stamps[i] > received[last] - DEFAULT_LATENESS]
+    held_back = sorted(open_end, key=lambda i: stamps[i])[:-1]
+    assert held_back
+    first = [i for i in range(middle) if i not in held_back]
+    pq.write_table(data.take(first), f"{folder}/hr_events.parquet/part-0.parquet")
+    job(spark, folder, root=root)
+    pq.write_table(data.take(held_back + list(range(middle, data.num_rows))), f"{folder}/hr_events.parquet/part-1.parquet")
+    assert_same_bag(job(spark, folder, root=root).collect(), batch(spark, small).collect(), "after two runs")
