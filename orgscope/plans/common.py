@@ -39,23 +39,9 @@ def closure_for(t: Tables, p) -> DataFrame:
     return t.spark.createDataFrame([], HIERARCHY_CLOSURE)
 
 
-# DuckDB reference SQL shared by the reference queries of the jobs: the
-# closure as a recursive walk up manager_id (minimum depth per pair), and the
-# visible (user_id, owner_id) pairs of valid accounts without ALL, written as
-# EXISTS tests over the grants.
-CLOSURE_CTE_SQL = """
-closure AS (
-  WITH RECURSIVE walk(manager_employee_id, subordinate_employee_id, depth) AS (
-    SELECT employee_id, employee_id, 0 FROM employees
-    UNION ALL
-    SELECT e.manager_id, w.subordinate_employee_id, w.depth + 1
-    FROM walk w JOIN employees e ON e.employee_id = w.manager_employee_id
-    WHERE e.manager_id IS NOT NULL AND w.depth < 101
-  )
-  SELECT manager_employee_id, subordinate_employee_id, CAST(min(depth) AS INTEGER) AS depth
-  FROM walk GROUP BY 1, 2
-)"""
-
+# DuckDB reference SQL shared by the reference queries of the jobs: the visible
+# (user_id, owner_id) pairs of valid accounts without ALL, written as EXISTS
+# tests over the grants. It reads the closure from a table hierarchy_closure.
 GRANTS_CTE_SQL = """
 grants AS (
   SELECT DISTINCT u.user_id, u.employee_id, upper(trim(r.scope_type)) AS scope
@@ -73,7 +59,7 @@ pairs AS (
   WHERE NOT v.sees_all AND (
     EXISTS (SELECT 1 FROM grants g WHERE g.user_id = v.user_id AND g.scope = 'OWN'
             AND g.employee_id = e.employee_id)
-    OR EXISTS (SELECT 1 FROM grants g JOIN closure c ON c.manager_employee_id = g.employee_id
+    OR EXISTS (SELECT 1 FROM grants g JOIN hierarchy_closure c ON c.manager_employee_id = g.employee_id
                WHERE g.user_id = v.user_id AND g.scope = 'TEAM'
                AND c.subordinate_employee_id = e.employee_id)
     OR EXISTS (SELECT 1 FROM grants g JOIN user_scope_departments d ON d.user_id = g.user_id

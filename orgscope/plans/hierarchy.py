@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orgscope.functions.money import net_pay
 from orgscope.operators import hierarchy as H
 from orgscope.operators.feed import employee_changes
-from orgscope.plans.common import CLOSURE, CLOSURE_CTE_SQL, closure_of, snapshot
+from orgscope.plans.common import CLOSURE, closure_of, snapshot
 from orgscope.session import scratch_path
 from orgscope.sources.schemas import TOTAL_MONEY
 from orgscope.sources.store import TableStore
@@ -107,29 +107,27 @@ def department_payroll_summary(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("net").cast(TOTAL_MONEY).alias("net_pay_total")))
 
 
-# DuckDB reference SQL: the closure as a recursive walk up manager_id.
-HIERARCHY_CLOSURE_SQL = "WITH " + CLOSURE_CTE_SQL + "\nSELECT * FROM closure\n"
-
-SPAN_OF_CONTROL_SQL = "WITH " + CLOSURE_CTE_SQL + """
+# DuckDB reference SQL; the closure is a stored table, hierarchy_closure.
+SPAN_OF_CONTROL_SQL = """
 SELECT e.employee_id,
        (SELECT count(*) FROM employees x WHERE x.manager_id = e.employee_id) AS direct_reports,
-       (SELECT count(*) FROM closure c WHERE c.manager_employee_id = e.employee_id AND c.depth >= 1)
+       (SELECT count(*) FROM hierarchy_closure c WHERE c.manager_employee_id = e.employee_id AND c.depth >= 1)
          AS total_reports,
-       CAST(coalesce((SELECT max(depth) FROM closure c WHERE c.manager_employee_id = e.employee_id
+       CAST(coalesce((SELECT max(depth) FROM hierarchy_closure c WHERE c.manager_employee_id = e.employee_id
                       AND c.depth >= 1), 0) AS INTEGER) AS max_depth_below
 FROM employees e
 """
 
-CLOSURE_DEPTH_HISTOGRAM_SQL = "WITH " + CLOSURE_CTE_SQL + """
-SELECT depth, count(*) AS pairs FROM closure GROUP BY depth
+CLOSURE_DEPTH_HISTOGRAM_SQL = """
+SELECT depth, count(*) AS pairs FROM hierarchy_closure GROUP BY depth
 """
 
-SUBTREE_PAYROLL_ROLLUP_SQL = "WITH " + CLOSURE_CTE_SQL + """
+SUBTREE_PAYROLL_ROLLUP_SQL = """
 SELECT c.manager_employee_id, p.pay_period, count(*) AS pay_rows,
        count(DISTINCT p.employee_id) AS employees_paid,
        CAST(sum(p.base_salary + coalesce(p.bonus, 0) - coalesce(p.deductions, 0)) AS DECIMAL(24,2))
          AS net_pay_total
-FROM payroll p JOIN closure c ON c.subordinate_employee_id = p.employee_id
+FROM payroll p JOIN hierarchy_closure c ON c.subordinate_employee_id = p.employee_id
 GROUP BY 1, 2
 """
 
@@ -143,11 +141,11 @@ JOIN departments d ON d.department_id = e.department_id
 GROUP BY 1, 2, 3
 """
 
-REPORTING_CHAIN_SQL = "WITH " + CLOSURE_CTE_SQL + """
+REPORTING_CHAIN_SQL = """
 SELECT e.employee_id,
-       coalesce((SELECT list(c.manager_employee_id ORDER BY c.depth) FROM closure c
+       coalesce((SELECT list(c.manager_employee_id ORDER BY c.depth) FROM hierarchy_closure c
                  WHERE c.subordinate_employee_id = e.employee_id AND c.depth >= 1), []) AS chain,
-       CAST((SELECT count(*) FROM closure c WHERE c.subordinate_employee_id = e.employee_id
+       CAST((SELECT count(*) FROM hierarchy_closure c WHERE c.subordinate_employee_id = e.employee_id
              AND c.depth >= 1) AS INTEGER) AS chain_length
 FROM employees e
 """

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from orgscope.functions.money import rupees
 from orgscope.operators import reports
 from orgscope.operators.scope import resolve_principal
-from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_for, closure_of, snapshot
+from orgscope.plans.common import GRANTS_CTE_SQL, closure_for, closure_of, snapshot
+from orgscope.session import scratch_path
 
 ADMIN_USER = 1
 
@@ -68,16 +69,18 @@ def leave_json_records(reg: DataFrame) -> DataFrame:
 
 def export_json_records(spark: SparkSession, folder: str, user_id=ADMIN_USER,
                         out: str | None = None) -> DataFrame:
-    """One user's leave register as JSON records; written as JSON lines when ``out`` is given."""
+    """One user's leave register as JSON records, also written as JSON lines to ``out``.
+
+    Without ``out`` they go to a new folder below the session's shared one.
+    """
     records = leave_json_records(leave_register(spark, folder, user_id))
-    if out is not None:
-        records.select("json").write.mode("errorifexists").text(out)
+    records.select("json").write.mode("errorifexists").text(out or scratch_path(spark, "leave-json"))
     return records
 
 
 # DuckDB reference SQL (templates take {user_id}); scope is written as EXISTS
-# tests and the closure as a recursive walk, independent of the Spark plan.
-VISIBLE_OWNERS_CTE_SQL = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """,
+# tests; the closure is a stored table, hierarchy_closure.
+VISIBLE_OWNERS_CTE_SQL = "WITH " + GRANTS_CTE_SQL + """,
 vis AS (
   SELECT e.employee_id AS owner_id FROM employees e
   WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)

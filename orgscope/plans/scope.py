@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgscope.operators import scope as S
-from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_for, closure_of, snapshot
+from orgscope.operators.writes import outside_scope
+from orgscope.plans.common import GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 from orgscope.sources.schemas import PROTECTED_TABLES
 
 ADMIN_USER = 1
@@ -109,7 +110,7 @@ def scope_function(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> Data
 def service_bypass(spark: SparkSession, folder: str, bypass: tuple = ()) -> DataFrame:
     """Whether each account sees everything: active and (an ALL grant or listed)."""
     t = snapshot(spark, folder)
-    listed = spark.createDataFrame([(int(u),) for u in bypass], "user_id bigint") \
+    listed = spark.createDataFrame([(int(u),) for u in sorted(set(bypass))], "user_id bigint") \
         .withColumn("_listed", F.lit(True))
     alls = S.scope_all(t).withColumn("_all", F.lit(True))
     return (t.app_users.select("user_id", "is_active")
@@ -126,10 +127,19 @@ def department_keyed_filter(spark: SparkSession, folder: str, user_id=ADMIN_USER
     return S.department_filter(t.departments, "department_id", t, p)
 
 
-def protect_new_table(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
-    """The HR change feed put under row scope, owned by the employee each row concerns."""
+def protect_new_table(spark: SparkSession, folder: str, user_id=ADMIN_USER,
+                      insert: DataFrame | None = None) -> DataFrame:
+    """The HR change feed put under row scope, owned by the employee each row concerns.
+
+    With ``insert``, rows that the user wants to add, the result holds the visible ones among
+    them too; a row owned outside the user's scope refuses the whole insert with an error.
+    """
     t = snapshot(spark, folder)
     p = S.resolve_principal(t, user_id)
+    if insert is not None:
+        if not outside_scope(insert, "employee_id", t, p, closure_for(t, p)).isEmpty():
+            raise S.PermissionDenied("the insert has rows owned outside the user's scope")
+        t = t.with_tables(hr_events=t.hr_events.unionByName(insert))
     events = t.hr_events.select("event_id", "ts", "op", "employee_id", "route")
     return S.row_filter(events, "employee_id", t, p, closure_for(t, p))
 
@@ -234,10 +244,10 @@ FROM app_users u JOIN user_roles ur ON ur.user_id = u.user_id JOIN roles r ON r.
 WHERE u.is_active AND upper(trim(r.scope_type)) = 'OWN' AND u.employee_id IS NOT NULL
 """
 
-SCOPE_TEAM_SQL = "WITH " + CLOSURE_CTE_SQL + """
+SCOPE_TEAM_SQL = """
 SELECT DISTINCT u.user_id, c.subordinate_employee_id AS owner_id
 FROM app_users u JOIN user_roles ur ON ur.user_id = u.user_id JOIN roles r ON r.role_id = ur.role_id
-JOIN closure c ON c.manager_employee_id = u.employee_id
+JOIN hierarchy_closure c ON c.manager_employee_id = u.employee_id
 WHERE u.is_active AND upper(trim(r.scope_type)) = 'TEAM'
 """
 
@@ -249,14 +259,14 @@ JOIN employees e ON e.department_id = d.department_id
 WHERE u.is_active AND upper(trim(r.scope_type)) = 'DEPARTMENT'
 """
 
-VISIBLE_OWNERS_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+VISIBLE_OWNERS_SQL_TEMPLATE = "WITH " + GRANTS_CTE_SQL + """
 SELECT CAST({user_id} AS BIGINT) AS user_id, e.employee_id AS owner_id FROM employees e
 WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
 UNION
 SELECT user_id, owner_id FROM pairs WHERE user_id = {user_id}
 """
 
-ROW_FILTER_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+ROW_FILTER_SQL_TEMPLATE = "WITH " + GRANTS_CTE_SQL + """
 SELECT l.* FROM leave_requests l
 WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
    OR EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = {user_id} AND p.owner_id = l.employee_id)
@@ -264,12 +274,12 @@ WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
               AND g.employee_id = l.employee_id)
 """
 
-ENTITLEMENT_MATRIX_SQL = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+ENTITLEMENT_MATRIX_SQL = "WITH " + GRANTS_CTE_SQL + """
 SELECT p.user_id, p.owner_id,
        list_sort(list_distinct(list_value(
          CASE WHEN EXISTS (SELECT 1 FROM grants g WHERE g.user_id = p.user_id AND g.scope = 'OWN'
                            AND g.employee_id = p.owner_id) THEN 'OWN' END,
-         CASE WHEN EXISTS (SELECT 1 FROM grants g JOIN closure c ON c.manager_employee_id = g.employee_id
+         CASE WHEN EXISTS (SELECT 1 FROM grants g JOIN hierarchy_closure c ON c.manager_employee_id = g.employee_id
                            WHERE g.user_id = p.user_id AND g.scope = 'TEAM'
                            AND c.subordinate_employee_id = p.owner_id) THEN 'TEAM' END,
          CASE WHEN EXISTS (SELECT 1 FROM grants g JOIN user_scope_departments d ON d.user_id = g.user_id
@@ -287,7 +297,7 @@ ROW_FILTER_SQL = ROW_FILTER_SQL_TEMPLATE.format(user_id=ADMIN_USER)
 # Rows of an owner-keyed table one user may see: any row under ALL (null and
 # dangling owners included), else rows owned by an OWN, TEAM or DEPARTMENT
 # owner; format with the table, its columns and the user.
-OWNED_ROWS_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+OWNED_ROWS_SQL_TEMPLATE = "WITH " + GRANTS_CTE_SQL + """
 SELECT {columns} FROM {table} x
 WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
    OR EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = {user_id} AND p.owner_id = x.employee_id)
@@ -298,7 +308,7 @@ WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
 PROTECT_NEW_TABLE_SQL_TEMPLATE = OWNED_ROWS_SQL_TEMPLATE.replace("{table}", "hr_events").replace(
     "{columns}", "x.event_id, x.ts, x.op, x.employee_id, x.route")
 
-SCOPE_FUNCTION_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+SCOPE_FUNCTION_SQL_TEMPLATE = "WITH " + GRANTS_CTE_SQL + """
 SELECT o.owner_id, 1 AS ok FROM (SELECT DISTINCT employee_id AS owner_id FROM payroll) o
 WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
    OR EXISTS (SELECT 1 FROM pairs p WHERE p.user_id = {user_id} AND p.owner_id = o.owner_id)
@@ -306,7 +316,7 @@ WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
               AND g.employee_id = o.owner_id)
 """
 
-DEPARTMENT_KEYED_FILTER_SQL_TEMPLATE = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """
+DEPARTMENT_KEYED_FILTER_SQL_TEMPLATE = "WITH " + GRANTS_CTE_SQL + """
 SELECT d.department_id, d.department_name, d.location_id FROM departments d
 WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
    OR EXISTS (SELECT 1 FROM grants g JOIN user_scope_departments a ON a.user_id = g.user_id

@@ -1,9 +1,9 @@
 """Write jobs: scoped statements, leave commands, payroll runs and bulk loads.
 
-Every job reads a pinned snapshot (the tables in ``folder``), decides, writes
-new table versions into a ``TableStore`` (a fresh one below the shared
-checkpoint folder unless ``store_root`` is given) and publishes them with one
-commit. Outcome tables are written beside the data and returned as read back
+Every job reads a pinned snapshot (the tables in ``folder``, or the version in
+its store once there is one), decides, writes new table versions into a
+``TableStore`` (a fresh one below the shared checkpoint folder unless
+``store_root`` is given) and publishes them with one commit. Outcome tables are written beside the data and returned as read back
 from the store, so the result is exactly what was published.
 """
 
@@ -19,9 +19,9 @@ from orgscope.operators import writes as W
 from orgscope.operators.decisions import decide_approvals, decide_submissions
 from orgscope.operators.integrity import MAX_LENGTHS
 from orgscope.operators.scope import resolve_principal, row_filter
-from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_for, closure_of, snapshot
+from orgscope.plans.common import GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 from orgscope.session import cut_lineage, scratch_path
-from orgscope.sources.schemas import EMPLOYEES, LEAVE_REQUESTS, MONEY, PAYROLL
+from orgscope.sources.schemas import EMPLOYEES, LEAVE_REQUESTS, MONEY, PAYROLL, SCHEMAS
 from orgscope.sources.store import TableStore
 
 ADMIN_USER = 1
@@ -35,6 +35,13 @@ def _store(spark: SparkSession, store_root: str | None) -> TableStore:
     return TableStore(spark, store_root or scratch_path(spark, "store"))
 
 
+def _current(spark: SparkSession, folder: str, store: TableStore):
+    """The tables in ``folder``, with those that the store holds in their published version."""
+    t = snapshot(spark, folder)
+    paths = store.current_paths()
+    return t.with_tables(**{name: spark.read.parquet(*paths[name]) for name in SCHEMAS if name in paths})
+
+
 def block_insert(spark: SparkSession, folder: str, user_id=ADMIN_USER,
                  store_root: str | None = None) -> DataFrame:
     """Offer every leave row again as new rows by one user; list owners outside scope.
@@ -42,13 +49,15 @@ def block_insert(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     The insert is written (old rows plus candidates) only when no offender
     exists. The offenders are returned either way.
     """
-    t = snapshot(spark, folder)
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
     p = resolve_principal(t, user_id)
     candidates = t.leave_requests
     offenders = cut_lineage(W.outside_scope(candidates, "employee_id", t, p, closure_for(t, p))
                             .select("leave_request_id", "employee_id"))
     if offenders.isEmpty():
-        _store(spark, store_root).commit({"leave_requests": t.leave_requests.unionByName(candidates)})
+        rows = W.assign_ids(candidates.withColumnRenamed("leave_request_id", "_offered"), ["_offered"], id_floor(t), "leave_request_id")
+        store.commit({"leave_requests": t.leave_requests.unionByName(rows.select(*LEAVE_REQUESTS.fieldNames()))})
     return offenders
 
 
@@ -60,7 +69,8 @@ def block_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     statement applies only when every new owner is visible; otherwise payroll
     stays unchanged and the offending rows are returned.
     """
-    t = snapshot(spark, folder)
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
     p = resolve_principal(t, user_id)
     closure = closure_for(t, p)
     managers = t.employees.where(F.col("manager_id").isNotNull()) \
@@ -73,19 +83,19 @@ def block_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
         new = (t.payroll.join(moved, "payroll_id", "left")
                .withColumn("employee_id", F.coalesce("new_employee_id", "employee_id"))
                .select(*PAYROLL.fieldNames()))
-        _store(spark, store_root).commit({"payroll": new})
+        store.commit({"payroll": new})
     return offenders
 
 
 def scoped_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
                   store_root: str | None = None) -> DataFrame:
     """Approve every pending leave request one user can see; return the changed keys."""
-    t = snapshot(spark, folder)
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
     p = resolve_principal(t, user_id)
     new, hits = W.update_where_visible(
         t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
         norm_token("status") == "PENDING", {"status": F.lit("APPROVED")})
-    store = _store(spark, store_root)
     store.commit({"leave_requests": new, "scoped_update_keys": hits})
     return store.read("scoped_update_keys")
 
@@ -93,12 +103,12 @@ def scoped_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
 def scoped_delete(spark: SparkSession, folder: str, user_id=ADMIN_USER, cutoff: str = "2025-01-01",
                   store_root: str | None = None) -> DataFrame:
     """Delete the visible leave requests that ended before ``cutoff``; return their keys."""
-    t = snapshot(spark, folder)
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
     p = resolve_principal(t, user_id)
     new, hits = W.delete_where_visible(
         t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
         F.col("end_date") < F.to_date(F.lit(cutoff)))
-    store = _store(spark, store_root)
     store.commit({"leave_requests": new, "scoped_delete_keys": hits})
     return store.read("scoped_delete_keys")
 
@@ -146,9 +156,8 @@ def submit_leave(spark: SparkSession, folder: str, store_root: str | None = None
     Submissions already recorded in the store's outcome table are skipped,
     so re-running on the same feed adds nothing twice.
     """
-    t = snapshot(spark, folder)
     store = _store(spark, store_root)
-    base = store.read("leave_requests") if store.has("leave_requests") else t.leave_requests
+    t = _current(spark, folder, store)
     subs = feed.submissions(t.hr_events)
     if store.has("submit_outcomes"):
         subs = subs.join(store.read("submit_outcomes").select("event_id"), "event_id", "left_anti")
@@ -157,13 +166,14 @@ def submit_leave(spark: SparkSession, folder: str, store_root: str | None = None
     added = outcomes.where(F.col("outcome") == "ok").select(*LEAVE_REQUESTS.fieldNames())
     previous = store.read("submit_outcomes") if store.has("submit_outcomes") else None
     all_outcomes = outcomes if previous is None else previous.unionByName(outcomes)
-    store.commit({"leave_requests": base.unionByName(added), "submit_outcomes": all_outcomes})
+    store.commit({"leave_requests": t.leave_requests.unionByName(added), "submit_outcomes": all_outcomes})
     return store.read("submit_outcomes").select(*SUBMIT_OUTCOME_COLUMNS)
 
 
 def approve_leave(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the feed's leave approvals in event order; report one outcome per approval."""
-    t = snapshot(spark, folder)
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
     apps = feed.approvals(t.hr_events).select("event_id", "ts", "user_id", "leave_request_id")
     decided = cut_lineage(decide_approvals(t, closure_of(t), apps))
     winners = decided.where(F.col("outcome") == "ok").select("leave_request_id") \
@@ -171,26 +181,12 @@ def approve_leave(spark: SparkSession, folder: str, store_root: str | None = Non
     new = (t.leave_requests.join(winners, "leave_request_id", "left")
            .withColumn("status", F.when(F.col("_ok"), F.lit("APPROVED")).otherwise(F.col("status")))
            .select(*LEAVE_REQUESTS.fieldNames()))
-    store = _store(spark, store_root)
     store.commit({"leave_requests": new,
                   "approve_outcomes": decided.select("event_id", "user_id", "leave_request_id",
                                                      "outcome")})
     return store.read("approve_outcomes")
 
 
-# Salary bands of the original seed data: annual salary by job title.
-SEED_BANDS = (
-    ("Chief Executive Officer", 4500000),
-    ("VP Engineering", 3200000),
-    ("HR Director", 2400000),
-    ("Finance Manager", 2200000),
-    ("Sales Manager", 2100000),
-    ("Engineering Manager", 1900000),
-    ("HR Business Partner", 1200000),
-    ("Financial Analyst", 1000000),
-    ("Account Executive", 950000),
-)
-
 # Example bands for the titles of the stored organisation (our own figures).
 ORG_BANDS = (
     ("Vice President", 4500000),
@@ -217,7 +213,8 @@ def payroll_run(spark: SparkSession, folder: str, period: str = "2026-01", bands
     rounded half away from zero to cents, in exact decimals. The band list is
     a small parameter table, joined by key.
     """
-    t = snapshot(spark, folder)
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
     band_df = spark.createDataFrame([(title, str(amount)) for title, amount in bands],
                                     "job_title string, annual string") \
         .select(collation_key("job_title").alias("_k"), F.col("annual").cast("decimal(14,2)").alias("annual"))
@@ -234,7 +231,6 @@ def payroll_run(spark: SparkSession, folder: str, period: str = "2026-01", bands
     floor = t.payroll.agg(F.coalesce(F.max("payroll_id"), F.lit(0)).alias("max_id"))
     rows = W.assign_ids(rows, ["employee_id"], floor, "payroll_id")
     rows = cut_lineage(rows.select(*PAYROLL.fieldNames()))
-    store = _store(spark, store_root)
     store.commit({"payroll": t.payroll.unionByName(rows)})
     return rows.withColumn("net_pay", net_pay())
 
@@ -267,7 +263,8 @@ def bulk_load(spark: SparkSession, folder: str, store_root: str | None = None) -
     """
     from orgscope.operators.hierarchy import walk_ends
 
-    t = snapshot(spark, folder)
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
     ins = feed.employee_changes(t.hr_events).where(F.col("op") == "INSERT")
     first = (ins.groupBy("employee_id")
              .agg(F.min_by("event_id", F.struct("ts", "event_id")).alias("_first")))
@@ -308,14 +305,13 @@ def bulk_load(spark: SparkSession, folder: str, store_root: str | None = None) -
     rejected = (x.where(F.col("reason").isNotNull()).select("event_id", "employee_id", "reason")
                 .unionByName(local_ok.join(loaded_ids, "employee_id", "left_anti")
                              .select("event_id", "employee_id", F.lit("manager").alias("reason"))))
-    store = _store(spark, store_root)
     store.commit({"employees": t.employees.unionByName(loaded), "bulk_load_rejected": rejected})
     return loaded
 
 
 # DuckDB reference SQL: every approval judged on its own, then only the
 # earliest authorised one per request stays 'ok'.
-APPROVE_LEAVE_SQL = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + """,
+APPROVE_LEAVE_SQL = "WITH " + GRANTS_CTE_SQL + """,
 apps AS (
   SELECT DISTINCT event_id, ts, user_id, leave_request_id FROM hr_events
   WHERE upper(trim(route)) = 'PATCH /LEAVE/{ID}/APPROVE'

@@ -12,6 +12,8 @@ columns it uses (Catalyst prunes columns and pushes filters into the scan).
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -39,9 +41,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def typed_scan(spark: SparkSession, path: str, schema: T.StructType, name: str = "") -> DataFrame:
-    """Read a Parquet table under its declared schema; fail on any mismatch."""
+    """Read a Parquet table under its declared schema; fail if any of its files differs."""
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, name or path)
+    files = df.inputFiles()
+    if len(files) > 1:
+        # Spark takes the schema from one file and fills columns that others lack with nulls.
+        with ThreadPoolExecutor(16) as pool:
+            for file, found in zip(files, pool.map(lambda f: spark.read.parquet(unquote(f)).schema, files)):
+                check_schema(found, schema, f"{name or path}, file {file}")
     return df
 
 

@@ -11,6 +11,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from orgscope.session import get_session
@@ -47,9 +48,26 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     for f in sorted(os.listdir(folder)):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
+    load_closure(con)
     return con
 
 
+def load_closure(con: duckdb.DuckDBPyConnection) -> None:
+    """Store the closure of ``employees`` as hierarchy_closure, walked up level by level in Python."""
+    managers: dict = {}
+    for employee, manager in con.execute("SELECT employee_id, manager_id FROM employees").fetchall():
+        managers.setdefault(employee, set()).add(manager)
+    rows = []
+    for employee in managers:
+        seen, level = {}, {employee}
+        while level:
+            seen.update(dict.fromkeys(level, max(seen.values(), default=-1) + 1))
+            level = {m for e in level for m in managers.get(e, ())} - {None, *seen}
+        rows += [(above, employee, depth) for above, depth in seen.items()]
+    pairs = pd.DataFrame(rows, columns=["manager_employee_id", "subordinate_employee_id", "depth"])
+    con.execute("CREATE OR REPLACE TABLE hierarchy_closure AS SELECT * REPLACE (CAST(depth AS INTEGER) AS depth) FROM pairs")
+
+
 def norm(v):
     """A comparable form of one value (exact decimals, rounded doubles, tuples)."""
     if isinstance(v, float):

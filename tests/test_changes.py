@@ -14,11 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import sequential as S
-from conftest import assert_same_bag, duck
+from conftest import assert_same_bag, duck, load_closure
 from orgscope.operators import changes as C
 from orgscope.operators.hierarchy import HierarchyError, hierarchy_closure
 from orgscope.plans.changes import changed_snapshot
-from orgscope.plans.common import CLOSURE_CTE_SQL, GRANTS_CTE_SQL, closure_of, snapshot
+from orgscope.plans.common import GRANTS_CTE_SQL, closure_of, snapshot
 from orgscope.sources.schemas import EMPLOYEES
 
 
@@ -107,9 +107,10 @@ def test_entitlement_delta_matches_sql(spark, applied):
                    F.when(F.col("_b").isNull(), "gained").otherwise("lost").alias("change")))
     con = duck(applied["folder"])
     con.register("after_frame", pd.DataFrame(list(applied["after"].values())))
-    pairs_sql = "WITH " + CLOSURE_CTE_SQL + "," + GRANTS_CTE_SQL + " SELECT user_id, owner_id FROM pairs"
+    pairs_sql = "WITH " + GRANTS_CTE_SQL + " SELECT user_id, owner_id FROM pairs"
     before = set(con.execute(pairs_sql).fetchall())
     con.execute("CREATE OR REPLACE VIEW employees AS SELECT * FROM after_frame")
+    load_closure(con)
     later = set(con.execute(pairs_sql).fetchall())
     want = [(u, o, "gained") for u, o in later - before] + [(u, o, "lost") for u, o in before - later]
     assert_same_bag(got.collect(), want, "entitlement delta")
