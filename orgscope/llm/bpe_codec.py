@@ -17,13 +17,16 @@ import os
 import unicodedata
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Entries that a task keeps of words and fragments; a full cache starts anew.
-CACHE = 300_000
+CACHE = 200_000
+#: Tokens that a task gathers before it passes its rows on.
+ROW_TOKENS = 500_000
 
 
 def _byte_symbols() -> list[str]:
@@ -141,12 +144,16 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     def encode(batches):
         codec = WordBpe(path)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch.doc_id, batch.text):
                 pieces = codec.pieces(text or "")
                 ids = " ".join([p[1] for p in pieces])
                 row = (doc_id, sum([p[0] for p in pieces]), sha(ids), sha(" ".join([p[2] for p in pieces])))
-                rows.append((*row, [int(i) for i in ids.split()]) if with_ids else row)
+                rows.append((*row, np.array(ids.split(), dtype=np.int32)) if with_ids else row)
+                held += row[1]
+                if held > ROW_TOKENS:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows, held = [], 0
             yield pd.DataFrame(rows, columns=names)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
