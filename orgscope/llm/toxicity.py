@@ -200,7 +200,7 @@ def held_out(doc_id) -> F.Column:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        per_class: int = 2500) -> ToxicField:
+        per_class: int = 1500) -> ToxicField:
     """Train on labelled documents outside the held-out fourth.
 
     At most ``per_class`` toxic and as many clean ones, chosen by a hash of the id, come to
