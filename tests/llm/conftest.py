@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import random
-
 import pytest
 
 SCHEMA = "doc_id long, text string, shard string, slot int, entity string"
@@ -13,10 +11,3 @@ SCHEMA = "doc_id long, text string, shard string, slot int, entity string"
 def documents(spark):
     """Build documents from (id, text) pairs, with extra columns whose names operators use inside."""
     return lambda rows: spark.createDataFrame([(i, t, "x", None, None) for i, t in rows], SCHEMA)
-
-
-def prose(seed: int, n: int) -> str:
-    """``n`` invented words with sentences."""
-    r = random.Random(seed)
-    words = ["".join(r.choices("abcdefghilmnoprstuv", k=r.randint(2, 9))) for _ in range(n)]
-    return " ".join(w + "." * (k % 9 == 8) for k, w in enumerate(words))
