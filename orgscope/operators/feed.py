@@ -82,9 +82,13 @@ def with_login(calls: DataFrame, login_table: DataFrame) -> DataFrame:
 
 
 def claims_at_request(events: DataFrame) -> DataFrame:
-    """Each call with a token, matched to its login snapshot and the 60-minute lifetime."""
+    """Each call with a token, matched to its login snapshot and the 60-minute lifetime.
+
+    A row of the login route without a snapshot issued no token, so it counts as a call.
+    """
+    login = _route_is(LOGIN_ROUTE) & F.col("granted").isNotNull()
     calls = once_per_event(events.where(
-        ~_route_is(LOGIN_ROUTE) & F.col("session_id").isNotNull() & F.col("route").isNotNull()))
+        ~login & F.col("session_id").isNotNull() & F.col("route").isNotNull()))
     return (with_login(calls.select("event_id", "session_id", "user_id", "ts"), logins(events))
             .select("event_id", "session_id", "login_user_id", "issued_at", "granted", "valid"))
 

@@ -52,6 +52,8 @@ def scope_stream(spark: SparkSession, folder: str, user_id, sink: str, checkpoin
         t = snapshot(spark, folder)
         p = resolve_principal(t, user_id)
         rows = row_filter(batch, "employee_id", t, p, closure_for(t, p))
+        if not p.sees_all:  # an account may be linked to an employee that no longer exists
+            rows = rows.join(t.employees, "employee_id", "left_semi").select(*PAYROLL.fieldNames())
         rows.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
     (stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
