@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgscope.operators import scope as S
+from orgscope.operators.exposure import account_holders, visible_counts
 from orgscope.operators.writes import outside_scope
 from orgscope.plans.common import GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 from orgscope.sources.schemas import PROTECTED_TABLES
@@ -186,43 +187,26 @@ def rollout_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per account: owners under a legacy department-wide list versus scoped roles.
 
     Legacy list: every active account linked to an existing employee sees all
-    employees of that employee's department. Accounts with an ALL grant see
-    every employee under the new list; their counts come from per-department
-    totals rather than an expansion to accounts x employees.
+    employees of that employee's department. Both lists are counted per
+    account and department, so neither is expanded to accounts x employees.
     """
     t = snapshot(spark, folder)
-    closure = closure_of(t)
-    emp = t.employees.select("employee_id", "department_id")
-    linked = (t.app_users.where(F.col("is_active") & F.col("employee_id").isNotNull())
-              .select("user_id", "employee_id")
-              .join(emp, "employee_id").select("user_id", "department_id"))
-    dept_size = emp.groupBy("department_id").agg(F.count(F.lit(1)).alias("n_old"))
-    n_emp = emp.agg(F.count(F.lit(1)).alias("_n"))
-    # Accounts without ALL: exact comparison of the two owner sets.
-    new_pairs = S.visible_pairs(t, closure)
-    new_with_dept = new_pairs.join(emp.withColumnRenamed("employee_id", "owner_id"), "owner_id")
-    in_old = new_with_dept.join(linked.withColumnRenamed("department_id", "_ld"), "user_id", "left") \
-        .withColumn("_old", F.col("department_id") == F.col("_ld"))
-    per_new = in_old.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_new"),
-        F.count_if(F.coalesce("_old", F.lit(False))).alias("_both"))
-    alls = S.scope_all(t).withColumn("_all", F.lit(True))
-    old = linked.join(dept_size, "department_id").select("user_id", "n_old")
-    combined = (old.join(per_new, "user_id", "full").join(alls, "user_id", "left")
-                .crossJoin(n_emp))
-    n_old = F.coalesce("n_old", F.lit(0))
-    n_new = F.when(F.col("_all").isNotNull(), F.col("_n")).otherwise(F.coalesce("n_new", F.lit(0)))
-    both = F.when(F.col("_all").isNotNull(), n_old).otherwise(F.coalesce("_both", F.lit(0)))
-    out = combined.select("user_id", n_old.cast("long").alias("n_old"),
-                          n_new.cast("long").alias("n_new"),
-                          (n_new - both).cast("long").alias("gained"),
-                          (n_old - both).cast("long").alias("lost"))
-    # ALL accounts without a legacy row still see everyone under the new list.
-    all_only = alls.join(old, "user_id", "left_anti").join(per_new, "user_id", "left_anti") \
-        .join(S.valid_accounts(t).select("user_id"), "user_id", "left_semi").crossJoin(n_emp) \
-        .select("user_id", F.lit(0).cast("long").alias("n_old"), F.col("_n").cast("long").alias("n_new"),
-                F.col("_n").cast("long").alias("gained"), F.lit(0).cast("long").alias("lost"))
-    return out.unionByName(all_only).where((F.col("n_old") > 0) | (F.col("n_new") > 0))
+    staff = t.employees.select("employee_id", "department_id")
+    sizes = staff.groupBy("department_id").agg(F.count(F.lit(1)).alias("n_old"))
+    old = (t.app_users.where("is_active").select("user_id", "employee_id").join(staff, "employee_id")
+           .join(sizes, "department_id").select("user_id", "department_id", "n_old"))
+    seen = (visible_counts(account_holders(t), t, closure_of(t)).withColumnRenamed("holder", "user_id")
+            .join(old.select("user_id", F.col("department_id").alias("_legacy")), "user_id", "left")
+            .groupBy("user_id").agg(F.sum("n").alias("n_new"),
+                                    F.sum(F.when(F.col("department_id") == F.col("_legacy"), F.col("n"))).alias("both")))
+    # Accounts with ALL see everyone, the whole legacy department included.
+    everyone = (S.scope_all(t).crossJoin(F.broadcast(staff.agg(F.count(F.lit(1)).alias("n_new"))))
+                .join(old.select("user_id", F.col("n_old").alias("both")), "user_id", "left"))
+    n_old, n_new, both = (F.coalesce(c, F.lit(0)).cast("long") for c in ("n_old", "n_new", "both"))
+    return (old.select("user_id", "n_old").join(seen.unionByName(everyone), "user_id", "full")
+            .select("user_id", n_old.alias("n_old"), n_new.alias("n_new"),
+                    (n_new - both).alias("gained"), (n_old - both).alias("lost"))
+            .where("n_old > 0 or n_new > 0"))
 
 
 # DuckDB reference SQL; scope written as EXISTS tests over the grants.
@@ -324,6 +308,18 @@ WHERE EXISTS (SELECT 1 FROM valid v WHERE v.user_id = {user_id} AND v.sees_all)
               AND a.department_id = d.department_id)
 """
 
+ROLLOUT_DIFF_SQL = "WITH " + GRANTS_CTE_SQL + """,
+new_list AS (SELECT user_id, owner_id FROM pairs
+             UNION SELECT v.user_id, e.employee_id FROM valid v, employees e WHERE v.sees_all),
+old_list AS (SELECT u.user_id, o.employee_id AS owner_id FROM app_users u
+             JOIN employees e ON e.employee_id = u.employee_id
+             JOIN employees o ON o.department_id = e.department_id WHERE u.is_active)
+SELECT coalesce(o.user_id, n.user_id) AS user_id, count(o.owner_id) AS n_old, count(n.owner_id) AS n_new,
+       count(*) FILTER (o.owner_id IS NULL) AS gained, count(*) FILTER (n.owner_id IS NULL) AS lost
+FROM old_list o FULL JOIN new_list n ON n.user_id = o.user_id AND n.owner_id = o.owner_id
+GROUP BY 1
+"""
+
 SERVICE_BYPASS_SQL = """
 SELECT u.user_id, u.is_active AND EXISTS (
   SELECT 1 FROM user_roles ur JOIN roles r ON r.role_id = ur.role_id

@@ -54,6 +54,8 @@ CASES = [
     ("leave_register", reports.leave_register, reports.LEAVE_REGISTER_SQL),
     ("scope_summary_per_user", analytics.scope_summary_per_user, analytics.SCOPE_SUMMARY_PER_USER_SQL),
     ("approver_queue", analytics.approver_queue, analytics.APPROVER_QUEUE_SQL),
+    ("employee_exposure", analytics.employee_exposure, analytics.EMPLOYEE_EXPOSURE_SQL),
+    ("rollout_diff", scope.rollout_diff, scope.ROLLOUT_DIFF_SQL),
     ("access_hygiene_report", analytics.access_hygiene_report, analytics.ACCESS_HYGIENE_REPORT_SQL),
     ("scoped_reports_batch", analytics.scoped_reports_batch, analytics.SCOPED_REPORTS_BATCH_SQL),
     ("protect_new_table", scope.protect_new_table, scope.PROTECT_NEW_TABLE_SQL),
