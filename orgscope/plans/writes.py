@@ -16,9 +16,11 @@ from orgscope.functions.money import net_pay
 from orgscope.functions.text import collation_key, norm_token
 from orgscope.operators import feed
 from orgscope.operators import writes as W
-from orgscope.operators.decisions import decide_approvals, decide_submissions
+from orgscope.operators.access import effective_permissions
+from orgscope.operators.decisions import decide_approvals, decide_submissions, with_visibility
 from orgscope.operators.integrity import MAX_LENGTHS
 from orgscope.operators.scope import resolve_principal, row_filter
+from orgscope.plans.changes import changed_snapshot
 from orgscope.plans.common import GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 from orgscope.session import cut_lineage, scratch_path
 from orgscope.sources.schemas import EMPLOYEES, LEAVE_REQUESTS, MONEY, PAYROLL, SCHEMAS
@@ -203,38 +205,72 @@ class AmbiguousBand(ValueError):
     """Two salary bands match one job title."""
 
 
-def payroll_run(spark: SparkSession, folder: str, period: str = "2026-01", bands=ORG_BANDS,
-                fallback: int = 1100000, bonus: str = "25000.00", deductions: str = "4500.00",
-                store_root: str | None = None) -> DataFrame:
-    """One pay row per employee for a period, from salary bands by job title.
+def _pay_rows(employees: DataFrame, period: str, bands, fallback: int, bonus: str, deductions: str) -> DataFrame:
+    """One pay row without an id per employee, from salary bands by job title.
 
     The annual salary is the band whose title equals the job title ignoring
     case and trailing spaces, else the fallback; base pay is annual / 12
     rounded half away from zero to cents, in exact decimals. The band list is
-    a small parameter table, joined by key.
+    a small parameter table, so it is broadcast.
     """
-    store = _store(spark, store_root)
-    t = _current(spark, folder, store)
-    band_df = spark.createDataFrame([(title, str(amount)) for title, amount in bands],
-                                    "job_title string, annual string") \
+    band_df = employees.sparkSession.createDataFrame(
+        [(title, str(amount)) for title, amount in bands], "job_title string, annual string") \
         .select(collation_key("job_title").alias("_k"), F.col("annual").cast("decimal(14,2)").alias("annual"))
     clash = band_df.groupBy("_k").count().where(F.col("count") > 1)
     if not clash.isEmpty():
         raise AmbiguousBand("two salary bands match one job title")
-    emp = t.employees.select("employee_id", collation_key("job_title").alias("_k"))
     annual = F.coalesce(F.col("annual"), F.lit(fallback).cast("decimal(14,2)"))
-    rows = (emp.join(band_df, "_k", "left")
+    return (employees.select("employee_id", collation_key("job_title").alias("_k"))
+            .join(F.broadcast(band_df), "_k", "left")
             .select("employee_id", F.lit(period).alias("pay_period"),
                     F.round(annual / F.lit(12), 2).cast(MONEY).alias("base_salary"),
                     F.lit(bonus).cast(MONEY).alias("bonus"),
                     F.lit(deductions).cast(MONEY).alias("deductions")))
-    floor = t.payroll.agg(F.coalesce(F.max("payroll_id"), F.lit(0)).alias("max_id"))
-    rows = W.assign_ids(rows, ["employee_id"], floor, "payroll_id")
-    rows = cut_lineage(rows.select(*PAYROLL.fieldNames()))
+
+
+def _with_payroll_ids(rows: DataFrame, payroll: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` as payroll rows with new ids above those of ``payroll``, materialised."""
+    floor = payroll.agg(F.coalesce(F.max("payroll_id"), F.lit(0)).alias("max_id"))
+    return cut_lineage(W.assign_ids(rows, order, floor, "payroll_id").select(*PAYROLL.fieldNames()))
+
+
+def payroll_run(spark: SparkSession, folder: str, period: str = "2026-01", bands=ORG_BANDS,
+                fallback: int = 1100000, bonus: str = "25000.00", deductions: str = "4500.00",
+                store_root: str | None = None) -> DataFrame:
+    """One pay row per employee for a period, from salary bands by job title, added to payroll."""
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
+    rows = _with_payroll_ids(_pay_rows(t.employees, period, bands, fallback, bonus, deductions), t.payroll, ["employee_id"])
     store.commit({"payroll": t.payroll.unionByName(rows)})
     return rows.withColumn("net_pay", net_pay())
 
 
+def post_prepared_payroll(spark: SparkSession, folder: str, period: str = "2026-01", bands=ORG_BANDS,
+                          fallback: int = 1100000, bonus: str = "25000.00", deductions: str = "4500.00",
+                          store_root: str | None = None) -> DataFrame:
+    """Post the pay that officers prepared before the feed's employee changes took effect.
+
+    Every account holding payroll:write prepared a row for each employee of the
+    departments assigned to it. By the time of posting the changes are applied,
+    and a row whose employee the account no longer sees is blocked. Publishes the
+    new payroll, with one row per posted offer, and the table blocked_payroll.
+    """
+    store = _store(spark, store_root)
+    t = _current(spark, folder, store)
+    officers = effective_permissions(t).where("code = 'payroll:write'").select("user_id")
+    offered = (t.user_scope_departments.join(officers, "user_id", "left_semi")
+               .join(t.employees.select("employee_id", "department_id"), "department_id")
+               .select("user_id", "employee_id").distinct())
+    after, closure, _ = changed_snapshot(t)
+    judged = cut_lineage(with_visibility(offered, t.with_tables(employees=after), closure, "user_id", "employee_id"))
+    prepared = _pay_rows(t.employees, period, bands, fallback, bonus, deductions).join(judged, "employee_id")
+    posted = _with_payroll_ids(prepared.where("visible"), t.payroll, ["employee_id", "user_id"])
+    store.commit({"payroll": t.payroll.unionByName(posted),
+                  "blocked_payroll": prepared.where("not visible").drop("visible")})
+    return judged.select("user_id", "employee_id",
+                         F.when(F.col("visible"), F.lit("posted")).otherwise(F.lit("blocked")).alias("outcome"))
+
+
 def _employee_type_ok(struct_col: str = "employee"):
     limits = MAX_LENGTHS["employees"]
     ok = F.lit(True)

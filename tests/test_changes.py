@@ -9,6 +9,8 @@ SQL over the naive result.
 
 from __future__ import annotations
 
+import itertools
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,7 @@ def applied(request, spark):
         "after": {r["employee_id"]: r.asDict() for r in after.collect()},
         "closure": {tuple(r) for r in closure.select(
             "manager_employee_id", "subordinate_employee_id", "depth").collect()},
+        "outcomes": outcomes,
         "accepted": {r["event_id"] for r in outcomes.where(F.col("reason").isNull()).collect()},
         "naive": _naive(folder),
     }
@@ -67,6 +70,31 @@ def test_accepted_changes_match_sequential(applied):
     assert applied["accepted"] == {e for e, r in outcome.items() if r is None}
 
 
+def test_history_matches_states_after_each_moment(applied):
+    """Versions against a walk that compares the whole table before and after each moment."""
+    before, (_, outcome) = applied["naive"]
+    t = applied["t"]
+    changes = [c for c in C.ordered_changes(t.hr_events).collect() if outcome[c.event_id] is None]
+    table = {e["employee_id"]: tuple(e[c] for c in EMPLOYEES.fieldNames()) for e in before}
+    open_since, want = dict.fromkeys(table), []
+    for ts, group in itertools.groupby(sorted(changes, key=lambda c: (c.ts, c.event_id)), key=lambda c: c.ts):
+        old = dict(table)
+        for c in group:
+            table.pop(c.k, None)
+            if c.op != "DELETE":
+                table[c.k] = (c.k, *(c.row[f] for f in C.ROW_FIELDS))
+        for k in old.keys() | table.keys():
+            if old.get(k) != table.get(k):
+                if k in old:
+                    want.append((*old[k], open_since.pop(k), ts))
+                if k in table:
+                    open_since[k] = ts
+    want += [(*table[k], since, None) for k, since in open_since.items()]
+    got = C.employee_history(t.employees, C.ordered_changes(t.hr_events), applied["outcomes"]).collect()
+    assert len(want) > len(before)
+    assert_same_bag(got, want, "employee history")
+
+
 def test_closure_matches_walk_of_final_table(applied):
     _, (table, _) = applied["naive"]
     assert applied["closure"] == S.closure_rows({k: v["manager_id"] for k, v in table.items()})

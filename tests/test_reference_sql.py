@@ -55,6 +55,7 @@ CASES = [
     ("scope_summary_per_user", analytics.scope_summary_per_user, analytics.SCOPE_SUMMARY_PER_USER_SQL),
     ("approver_queue", analytics.approver_queue, analytics.APPROVER_QUEUE_SQL),
     ("employee_exposure", analytics.employee_exposure, analytics.EMPLOYEE_EXPOSURE_SQL),
+    ("pending_leave_impact", analytics.pending_leave_impact, analytics.PENDING_LEAVE_IMPACT_SQL),
     ("rollout_diff", scope.rollout_diff, scope.ROLLOUT_DIFF_SQL),
     ("access_hygiene_report", analytics.access_hygiene_report, analytics.ACCESS_HYGIENE_REPORT_SQL),
     ("scoped_reports_batch", analytics.scoped_reports_batch, analytics.SCOPED_REPORTS_BATCH_SQL),

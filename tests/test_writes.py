@@ -10,8 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orgscope.operators.scope import PermissionDenied
+from orgscope.operators.access import effective_permissions
+from orgscope.operators.scope import PermissionDenied, scope_all, visible_pairs
 from orgscope.plans import integrity, reports, scope, writes
+from orgscope.plans.changes import changed_snapshot
+from orgscope.plans.common import snapshot
 from orgscope.sources.store import TableStore
 from orgscope.sources.tables import SchemaMismatch
 
@@ -100,6 +103,26 @@ def test_payroll_run(spark, small, payroll, tmp_path):
     assert again.count() == len(got)
 
 
+def test_prepared_payroll_is_posted_within_scope(spark, small, payroll, tmp_path):
+    got = writes.post_prepared_payroll(spark, small, store_root=str(tmp_path)).collect()
+    t = snapshot(spark, small)
+    officers = {r.user_id for r in effective_permissions(t).where("code = 'payroll:write'").collect()}
+    departments = {r.employee_id: r.department_id for r in t.employees.collect()}
+    offered = {(a.user_id, e) for a in t.user_scope_departments.collect() if a.user_id in officers
+               for e, d in departments.items() if d == a.department_id}
+    assert {(r.user_id, r.employee_id) for r in got} == offered and len(got) == len(offered) > 0
+    after, closure, _ = changed_snapshot(t)
+    later = t.with_tables(employees=after)
+    seen = {tuple(r) for r in visible_pairs(later, closure).collect()}
+    everyone, alls = {r.employee_id for r in after.collect()}, {r.user_id for r in scope_all(later).collect()}
+    posted = {(u, e) for u, e in offered if (u, e) in seen or (u in alls and e in everyone)}
+    assert {(r.user_id, r.employee_id) for r in got if r.outcome == "posted"} == posted
+    store = TableStore(spark, str(tmp_path))
+    assert store.read("payroll").select("payroll_id").distinct().count() == payroll.count() + len(posted)
+    blocked = store.read("blocked_payroll").select("user_id", "employee_id").collect()
+    assert {tuple(r) for r in blocked} == offered - posted
+
+
 def test_assigned_ids_follow_event_order(spark, small, leave):
     got = writes.assign_ids(spark, small)
     events = spark.read.parquet(f"{small}/hr_events.parquet")
