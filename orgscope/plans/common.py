@@ -5,15 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orgscope.operators.hierarchy import hierarchy_closure
-from orgscope.sources.schemas import HIERARCHY_CLOSURE
+from orgscope.sources.schemas import HIERARCHY_CLOSURE, SCHEMAS
+from orgscope.sources.store import TableStore
 from orgscope.sources.tables import Tables
 
 CLOSURE = "hierarchy_closure"
 
 
-def snapshot(spark: SparkSession, folder: str) -> Tables:
-    """The HR tables stored in ``folder``, each read on first use."""
-    return Tables.from_folder(spark, folder)
+def snapshot(spark: SparkSession, folder: str, store_root: str | None = None) -> Tables:
+    """The HR tables stored in ``folder``, each read on first use.
+
+    With ``store_root``, tables that jobs have published in that store take the
+    place of the folder's. A stored closure is used unless employees were
+    published after it.
+    """
+    t = Tables.from_folder(spark, folder)
+    if store_root is None:
+        return t
+    parts = TableStore(spark, store_root).versions()
+    last = {name: max(commit for commit, _ in found) for name, found in parts.items()}
+    published = {name for name in parts if name in SCHEMAS and name != CLOSURE}
+    if last.get(CLOSURE, -1) >= last.get("employees", 0):
+        published.add(CLOSURE)
+    return t.with_tables(**{name: spark.read.parquet(*[path for _, path in parts[name]]) for name in published})
 
 
 def closure_of(t: Tables) -> DataFrame:

@@ -27,7 +27,7 @@ def replace_table(spark: SparkSession, folder: str, store_root: str | None = Non
     current only with the commit, so readers never see a partial closure.
     """
     store = TableStore(spark, store_root or scratch_path(spark, "store"))
-    closure = closure_of(snapshot(spark, folder))
+    closure = H.hierarchy_closure(snapshot(spark, folder, store.root).employees)
     store.commit({CLOSURE: closure})
     return store.read(CLOSURE)
 

@@ -2,7 +2,8 @@
 
 Every job takes (spark, folder) plus its parameters with defaults, and returns
 a lazy DataFrame; the permission check and the one-principal grant lookup run
-eagerly, before any table row is read.
+eagerly, before any table row is read. The three reports also take the root of a
+table store: what write jobs have published there then replaces the folder's tables.
 """
 
 from __future__ import annotations
@@ -19,25 +20,28 @@ from orgscope.session import scratch_path
 ADMIN_USER = 1
 
 
-def employee_directory(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
+def employee_directory(spark: SparkSession, folder: str, user_id=ADMIN_USER,
+                       store_root: str | None = None) -> DataFrame:
     """Active employees one user may see, with department, office and manager name."""
-    t = snapshot(spark, folder)
+    t = snapshot(spark, folder, store_root)
     p = resolve_principal(t, user_id)
     reports.require(p, "employee:read")
     return reports.employee_directory(t, p, closure_for(t, p))
 
 
-def payroll_register(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
+def payroll_register(spark: SparkSession, folder: str, user_id=ADMIN_USER,
+                     store_root: str | None = None) -> DataFrame:
     """Pay records one user may see, with names and net pay, newest period first."""
-    t = snapshot(spark, folder)
+    t = snapshot(spark, folder, store_root)
     p = resolve_principal(t, user_id)
     reports.require(p, "payroll:read")
     return reports.payroll_register(t, p, closure_for(t, p))
 
 
-def leave_register(spark: SparkSession, folder: str, user_id=ADMIN_USER) -> DataFrame:
+def leave_register(spark: SparkSession, folder: str, user_id=ADMIN_USER,
+                   store_root: str | None = None) -> DataFrame:
     """Leave requests one user may see, with the employee's name, newest first."""
-    t = snapshot(spark, folder)
+    t = snapshot(spark, folder, store_root)
     p = resolve_principal(t, user_id)
     reports.require(p, "leave:read")
     return reports.leave_register(t, p, closure_for(t, p))

@@ -37,13 +37,6 @@ def _store(spark: SparkSession, store_root: str | None) -> TableStore:
     return TableStore(spark, store_root or scratch_path(spark, "store"))
 
 
-def _current(spark: SparkSession, folder: str, store: TableStore):
-    """The tables in ``folder``, with those that the store holds in their published version."""
-    t = snapshot(spark, folder)
-    paths = store.current_paths()
-    return t.with_tables(**{name: spark.read.parquet(*paths[name]) for name in SCHEMAS if name in paths})
-
-
 def block_insert(spark: SparkSession, folder: str, user_id=ADMIN_USER,
                  store_root: str | None = None) -> DataFrame:
     """Offer every leave row again as new rows by one user; list owners outside scope.
@@ -52,7 +45,7 @@ def block_insert(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     exists. The offenders are returned either way.
     """
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     p = resolve_principal(t, user_id)
     candidates = t.leave_requests
     offenders = cut_lineage(W.outside_scope(candidates, "employee_id", t, p, closure_for(t, p))
@@ -72,7 +65,7 @@ def block_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     stays unchanged and the offending rows are returned.
     """
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     p = resolve_principal(t, user_id)
     closure = closure_for(t, p)
     managers = t.employees.where(F.col("manager_id").isNotNull()) \
@@ -93,7 +86,7 @@ def scoped_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
                   store_root: str | None = None) -> DataFrame:
     """Approve every pending leave request one user can see; return the changed keys."""
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     p = resolve_principal(t, user_id)
     new, hits = W.update_where_visible(
         t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
@@ -106,7 +99,7 @@ def scoped_delete(spark: SparkSession, folder: str, user_id=ADMIN_USER, cutoff:
                   store_root: str | None = None) -> DataFrame:
     """Delete the visible leave requests that ended before ``cutoff``; return their keys."""
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     p = resolve_principal(t, user_id)
     new, hits = W.delete_where_visible(
         t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
@@ -159,7 +152,7 @@ def submit_leave(spark: SparkSession, folder: str, store_root: str | None = None
     so re-running on the same feed adds nothing twice.
     """
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     subs = feed.submissions(t.hr_events)
     if store.has("submit_outcomes"):
         subs = subs.join(store.read("submit_outcomes").select("event_id"), "event_id", "left_anti")
@@ -175,7 +168,7 @@ def submit_leave(spark: SparkSession, folder: str, store_root: str | None = None
 def approve_leave(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the feed's leave approvals in event order; report one outcome per approval."""
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     apps = feed.approvals(t.hr_events).select("event_id", "ts", "user_id", "leave_request_id")
     decided = cut_lineage(decide_approvals(t, closure_of(t), apps))
     winners = decided.where(F.col("outcome") == "ok").select("leave_request_id") \
@@ -239,7 +232,7 @@ def payroll_run(spark: SparkSession, folder: str, period: str = "2026-01", bands
                 store_root: str | None = None) -> DataFrame:
     """One pay row per employee for a period, from salary bands by job title, added to payroll."""
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     rows = _with_payroll_ids(_pay_rows(t.employees, period, bands, fallback, bonus, deductions), t.payroll, ["employee_id"])
     store.commit({"payroll": t.payroll.unionByName(rows)})
     return rows.withColumn("net_pay", net_pay())
@@ -256,7 +249,7 @@ def post_prepared_payroll(spark: SparkSession, folder: str, period: str = "2026-
     new payroll, with one row per posted offer, and the table blocked_payroll.
     """
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     officers = effective_permissions(t).where("code = 'payroll:write'").select("user_id")
     offered = (t.user_scope_departments.join(officers, "user_id", "left_semi")
                .join(t.employees.select("employee_id", "department_id"), "department_id")
@@ -300,7 +293,7 @@ def bulk_load(spark: SparkSession, folder: str, store_root: str | None = None) -
     from orgscope.operators.hierarchy import walk_ends
 
     store = _store(spark, store_root)
-    t = _current(spark, folder, store)
+    t = snapshot(spark, folder, store.root)
     ins = feed.employee_changes(t.hr_events).where(F.col("op") == "INSERT")
     first = (ins.groupBy("employee_id")
              .agg(F.min_by("event_id", F.struct("ts", "event_id")).alias("_first")))

@@ -57,16 +57,20 @@ class TableStore:
                 return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
 
-    def current_paths(self) -> dict[str, list[str]]:
-        """Table name -> folders of its current version: the last replacement
-        and every append committed after it."""
+    def versions(self) -> dict[str, list[tuple[int, str]]]:
+        """Table name -> (commit, folder) of each part of its current version:
+        the last replacement and every append committed after it."""
         w = Window.partitionBy("table")
         log = (self._log().where("mode <> 'provisional'")
                .withColumn("_base", F.max(F.when(F.coalesce("mode", F.lit("replace")) == "replace",
                                                  F.col("commit"))).over(w))
                .where(F.col("commit") >= F.coalesce("_base", F.lit(0)))
                .groupBy("table").agg(F.sort_array(F.collect_list(F.struct("commit", "path"))).alias("v")))
-        return {r["table"]: [v["path"] for v in r["v"]] for r in log.collect()}
+        return {r["table"]: [(v["commit"], v["path"]) for v in r["v"]] for r in log.collect()}
+
+    def current_paths(self) -> dict[str, list[str]]:
+        """Table name -> folders of its current version."""
+        return {table: [path for _, path in parts] for table, parts in self.versions().items()}
 
     def last_commit(self) -> int:
         row = self._rows().agg(F.max("commit").alias("c")).collect()[0]

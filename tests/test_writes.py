@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgscope.operators.access import effective_permissions
-from orgscope.operators.scope import PermissionDenied, scope_all, visible_pairs
-from orgscope.plans import integrity, reports, scope, writes
+from orgscope.operators.changes import CLOSURE_COLUMNS
+from orgscope.operators.scope import PermissionDenied, role_grants, scope_all, visible_pairs
+from orgscope.plans import changes, common, hierarchy, integrity, reports, scope, writes
 from orgscope.plans.changes import changed_snapshot
 from orgscope.plans.common import snapshot
 from orgscope.sources.store import TableStore
 from orgscope.sources.tables import SchemaMismatch
+from sequential import closure_rows
 
 
 def rows(df):
@@ -65,6 +67,41 @@ def test_submit_then_approve_then_submit_on_one_store(spark, small, leave, tmp_p
     assert after.select("leave_request_id").distinct().count() == after.count()
 
 
+def test_reports_read_what_jobs_published(spark, small, leave, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    pending = leave.where("upper(trim(status)) = 'PENDING'")
+    writes.scoped_update(spark, small, store_root=root)
+    shown = reports.leave_register(spark, small, store_root=root)
+    assert shown.where("upper(trim(status)) = 'PENDING'").isEmpty() and not pending.isEmpty()
+    t = snapshot(spark, small)
+    team = role_grants(t).groupBy("user_id").agg(F.collect_set("scope").alias("s"), F.max("employee_id").alias("e"))
+    readers = effective_permissions(t).where("code = 'employee:read'")
+    user = team.where("array_contains(s, 'TEAM') and not array_contains(s, 'ALL') and e is not null") \
+        .join(readers, "user_id").agg(F.min("user_id")).first()[0]
+    want = rows(reports.employee_directory(spark, small, user))
+    hierarchy.replace_table(spark, small, root)
+
+    def rebuilt(*_):
+        raise AssertionError("the stored closure was not used")
+
+    monkeypatch.setattr(common, "hierarchy_closure", rebuilt)
+    assert rows(reports.employee_directory(spark, small, user, store_root=root)) == want
+    TableStore(spark, root).commit({"employees": t.employees})
+    with pytest.raises(AssertionError, match="stored closure"):  # older than the employees now
+        reports.employee_directory(spark, small, user, store_root=root)
+
+
+def test_refreshed_closure_belongs_to_the_published_employees(spark, small, tmp_path):
+    got = changes.closure_refresh(spark, small, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    after = store.read("employees")
+    before = {r.employee_id: r.manager_id for r in snapshot(spark, small).employees.collect()}
+    later = {r.employee_id: r.manager_id for r in after.collect()}
+    moved = {k for k in before.keys() | later.keys() if before.get(k, -1) != later.get(k, -1)}
+    assert {r.employee_id for r in got.collect()} == moved != set()
+    assert {tuple(r) for r in store.read("hierarchy_closure").select(*CLOSURE_COLUMNS).collect()} == closure_rows(later)
+
+
 def test_block_insert_gives_new_ids(spark, small, leave, tmp_path):
     assert writes.block_insert(spark, small, store_root=str(tmp_path)).count() == 0
     after = TableStore(spark, str(tmp_path)).read("leave_requests")
