@@ -12,6 +12,7 @@ kind with word ends: NFC, white space and case folded, words split by a pattern.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import unicodedata
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 #: Entries that a task keeps of words and fragments; a full cache starts anew.
 CACHE = 200_000
+#: Longer words and fragments are not kept, nor merged by searching the whole word for each merge.
+LONG = 200
 #: Tokens that a task gathers before it passes its rows on.
 ROW_TOKENS = 500_000
 
@@ -65,6 +68,8 @@ class WordBpe:
 
     def _merge(self, symbols: list[str]) -> list[int]:
         """Apply the best-ranked merge, the leftmost first, until none is left."""
+        if len(symbols) > LONG:
+            return self._merge_queued(symbols)
         rank, none = self.ranks.get, len(self.ranks)
         ranks = [rank(pair, none) for pair in zip(symbols, symbols[1:])]
         while ranks and (best := min(ranks)) < none:
@@ -77,6 +82,26 @@ class WordBpe:
                 ranks[i - 1] = rank((symbols[i - 1], symbols[i]), none)
         return [self.vocab[s] for s in symbols]
 
+    def _merge_queued(self, symbols: list[str | None]) -> list[int]:
+        """The same merges from a queue, in time that grows little faster than the word."""
+        rank, end = self.ranks.get, len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        queue = [(r, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rank(pair)) is not None]
+        heapq.heapify(queue)
+        while queue:
+            r, i = heapq.heappop(queue)
+            j = after[i]
+            if j == end or rank((symbols[i], symbols[j])) != r:
+                continue  # one of the two has been merged since
+            symbols[i], symbols[j] = symbols[i] + symbols[j], None
+            after[i] = k = after[j]
+            if k < end:
+                before[k] = i
+            for a, b in ((before[i], i), (i, k)):
+                if a >= 0 and b < end and (r := rank((symbols[a], symbols[b]))) is not None:
+                    heapq.heappush(queue, (r, a))
+        return [self.vocab[s] for s in symbols if s is not None]
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word: cut at the forced boundaries, encode each fragment, concatenate."""
         symbols = [self.bytes[b] for b in word.encode()]
@@ -91,15 +116,19 @@ class WordBpe:
             if (own := self.fragments.get(fragment)) is None:
                 if len(self.fragments) >= CACHE:
                     self.fragments.clear()
-                own = self.fragments[fragment] = self._merge(symbols[a:b])
+                own = self._merge(symbols[a:b])
+                if b - a <= LONG:
+                    self.fragments[fragment] = own
             ids += own
         return ids
 
     def _known(self, word: str) -> tuple[int, str, str]:
         ids = self.encode_word(word)
+        out = (len(ids), " ".join(map(str, ids)), " ".join(self.tokens[i] for i in ids))
         if len(self.words) >= CACHE:
             self.words.clear()
-        self.words[word] = out = (len(ids), " ".join(map(str, ids)), " ".join(self.tokens[i] for i in ids))
+        if len(word) <= LONG:
+            self.words[word] = out
         return out
 
     def pieces(self, text: str) -> list[tuple[int, str, str]]:

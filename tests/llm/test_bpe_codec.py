@@ -25,6 +25,15 @@ def test_same_ids_and_text_as_the_tokenizers_library(both):
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False), text
 
 
+def test_very_long_words(both):
+    own, library = both
+    r = random.Random(5)
+    for letters in ("a", "etaoin", "abcdefghijklmnopqrstuvwxyz"):
+        word = "".join(r.choices(letters, k=50_000))
+        assert own.encode(word) == library.encode(word, add_special_tokens=False).ids
+        assert word not in own.words
+
+
 def test_words_are_cut_only_where_no_token_reaches_across(both):
     own, _ = both
     for token in random.Random(1).sample(sorted(own.vocab), 500):
