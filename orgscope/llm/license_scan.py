@@ -4,11 +4,13 @@ Text and templates are lower-cased and reduced to words. A passage, one or more
 matches a template if twice the number of shared bigrams is at least ``least`` of both
 numbers together. Equal sizes aside, that fixes how many bigrams a passage may have, and how
 many of the template's it must have: most documents drop out at these bounds, and only lines
-around shared bigrams are ever compared.
+around shared bigrams are ever compared. A passage ends before its first line comes again, so
+that texts which repeat a notice thousands of times take no longer than others.
 """
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Iterator, Mapping
 
@@ -79,22 +81,27 @@ class Templates:
             members = {w for pair in own for w in pair}
             useful = [i for i, line in enumerate(lines) if not members.isdisjoint(line)]
             for k, i in enumerate(useful):
-                passage: list[str] = []
-                at = i
+                have, last, at = set(), None, i
                 for j in useful[k:]:
+                    if j > i and lines[j] == lines[i]:
+                        break
                     for line in lines[at:j + 1]:
-                        passage += line
+                        if line:
+                            have.update(zip([last, *line] if last else line, line if last else line[1:]))
+                            last = line[-1]
                     at = j + 1
-                    have = bigrams(passage)
                     if len(have) > high:
                         break
                     dice = 2 * len(have & own) / (len(have) + len(own))
                     if dice >= self.least:
                         found.append((dice, -(j - i), -i, name, i, j))
-        taken: list[tuple[int, int]] = []
+        begins: list[int] = []
+        ends: list[int] = []
         for dice, _, _, name, i, j in sorted(found, reverse=True):
-            if all(j < a or i > b for a, b in taken):
-                taken.append((i, j))
+            at = bisect.bisect_left(begins, i)
+            if (at == 0 or ends[at - 1] < i) and (at == len(begins) or begins[at] > j):
+                begins.insert(at, i)
+                ends.insert(at, j)
                 yield name, i, j, dice
 
 
