@@ -169,7 +169,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample:
                                              pa.schema([("votes", pa.string()), ("features", pa.list_(pa.int64())), ("values", pa.list_(pa.float64()))]))
 
     one_in = max(sum(patterns.values()) // sample, 1)
-    chosen = text.where(F.expr(f"pmod(xxhash64(text), {one_in}) = 0"))
+    # Copies go first: if a text that fills a third of the corpus is chosen, it must not fill the sample.
+    chosen = text.where(F.expr(f"pmod(xxhash64(text), {one_in}) = 0")).distinct()
     rows = {(r.votes, tuple(r.features), tuple(r["values"])) for r in
             chosen.mapInArrow(features, "votes string, features array<long>, values array<double>").limit(2 * sample).toLocalIterator()}
     return train_scorer(sorted(rows), share, odds)
