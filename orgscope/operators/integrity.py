@@ -205,25 +205,21 @@ def check_types(t: Tables) -> DataFrame:
     return _union([type_violations(t[name], name) for name in MAX_LENGTHS])
 
 
-def integrity_report(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Violation counts per (table_name, check_name, columns) and the violating rows per check."""
-    nulls = check_not_null(t)
-    uniq = check_unique(t)
-    fks = check_foreign_keys(t)
-    dom = domain_violations(t.roles)
-    types = check_types(t)
-    summary = _union([
-        nulls.groupBy("table_name", F.col("column_name").alias("columns"))
-        .agg(F.count(F.lit(1)).alias("violations")).withColumn("check_name", F.lit("not_null")),
-        uniq.groupBy("table_name", "columns").agg(F.sum("n").alias("violations"))
-        .withColumn("check_name", F.lit("unique")),
-        fks.groupBy("table_name", F.col("column_name").alias("columns"))
-        .agg(F.count(F.lit(1)).alias("violations")).withColumn("check_name", F.lit("foreign_key")),
-        dom.agg(F.count(F.lit(1)).alias("violations")).where(F.col("violations") > 0)
-        .select(F.lit("roles").alias("table_name"), F.lit("scope_type").alias("columns"),
-                "violations", F.lit("domain").alias("check_name")),
-        types.groupBy("table_name", F.col("column_name").alias("columns"))
-        .agg(F.count(F.lit(1)).alias("violations")).withColumn("check_name", F.lit("type")),
-    ]).select("table_name", "check_name", "columns", F.col("violations").cast("long"))
-    details = {"not_null": nulls, "unique": uniq, "foreign_key": fks, "domain": dom, "type": types}
-    return summary, details
+def violating_rows(t: Tables) -> dict[str, DataFrame]:
+    """The violating rows of every check over all tables, by check name."""
+    return {"not_null": check_not_null(t), "unique": check_unique(t), "foreign_key": check_foreign_keys(t),
+            "domain": domain_violations(t.roles), "type": check_types(t)}
+
+
+def count_violations(found: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, check_name, columns, violations) from what ``violating_rows`` gives."""
+    column = F.col("column_name").alias("columns")
+    rows = {
+        "not_null": found["not_null"].select("table_name", column, F.lit(1).alias("n")),
+        "unique": found["unique"].select("table_name", "columns", "n"),
+        "foreign_key": found["foreign_key"].select("table_name", column, F.lit(1).alias("n")),
+        "domain": found["domain"].select(F.lit("roles").alias("table_name"), F.lit("scope_type").alias("columns"), F.lit(1).alias("n")),
+        "type": found["type"].select("table_name", column, F.lit(1).alias("n")),
+    }
+    return (_union([df.withColumn("check_name", F.lit(name)) for name, df in rows.items()])
+            .groupBy("table_name", "check_name", "columns").agg(F.sum("n").cast("long").alias("violations")))
