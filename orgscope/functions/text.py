@@ -1,6 +1,6 @@
 """Text comparison keys.
 
-The source database compares text ignoring letter case and trailing spaces,
+Names and codes are equal if they differ only in letter case and trailing spaces,
 while leading spaces count. ``collation_key`` builds that comparison key as a
 plain column expression (Unicode lower case, trailing spaces removed), so the
 comparison stays inside whole-stage code generation.

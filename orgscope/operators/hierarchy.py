@@ -53,14 +53,16 @@ def hierarchy_closure(employees: DataFrame, id_col: str = "employee_id",
     ``max_depth`` steps.
     """
     nodes = employees.select(F.col(id_col).alias("node")).where(F.col("node").isNotNull())
-    up = cut_lineage(parent_edges(employees, id_col, parent_col))
+    up = cut_lineage(parent_edges(employees, id_col, parent_col).where("node is not null"))
     pairs = nodes.select(F.col("node").alias("anc"), F.col("node").alias("desc"),
                          F.lit(0).alias("depth"))
     step = 1
     while True:
-        jumped = (pairs.alias("p").join(up.alias("u"), F.col("p.anc") == F.col("u.node"))
-                  .select(F.col("u.anc").alias("anc"), F.col("p.desc").alias("desc"),
-                          (F.col("p.depth") + F.lit(step)).alias("depth")))
+        # Pairs are dealt by subordinate, of whom each has few; only the smaller table of steps
+        # has many rows for the top. An id above that is no node has no pairs of its own.
+        jumped = (up.alias("u").join(pairs.alias("p"), F.col("u.anc") == F.col("p.desc"), "left")
+                  .select(F.coalesce("p.anc", "u.anc").alias("anc"), F.col("u.node").alias("desc"),
+                          (F.coalesce("p.depth", F.lit(0)) + F.lit(step)).alias("depth")))
         if 2 * step - 1 > max_depth and not jumped.where(F.col("depth") > max_depth).isEmpty():
             raise HierarchyError(f"a reporting chain is longer than {max_depth} steps or has a cycle")
         pairs = cut_lineage(pairs.unionByName(jumped))
@@ -102,13 +104,11 @@ def walk_ends(employees: DataFrame, id_col: str = "employee_id",
             break
         nxt = state.select(F.col("node").alias("t_node"), F.col("ptr").alias("t_ptr"),
                            F.col("steps").alias("t_steps"), F.col("ends").alias("t_ends"))
-        state = cut_lineage(
-            state.join(nxt, (~state.ends) & (state.ptr == nxt.t_node), "left")
-            .select("node",
-                    F.when(F.col("ends"), F.col("ptr")).otherwise(F.col("t_ptr")).alias("ptr"),
-                    F.when(F.col("ends"), F.col("steps"))
-                    .otherwise(F.col("steps") + F.col("t_steps")).alias("steps"),
-                    (F.col("ends") | F.col("t_ends")).alias("ends")))
+        # Finished walks stay out of the join: nearly all of them end at the same top.
+        moved = (state.where(~F.col("ends")).join(nxt, F.col("ptr") == F.col("t_node"), "left")
+                 .select("node", F.col("t_ptr").alias("ptr"), (F.col("steps") + F.col("t_steps")).alias("steps"),
+                         F.col("t_ends").alias("ends")))
+        state = cut_lineage(state.where("ends").unionByName(moved))
         span *= 2
     if with_pointer:
         return state.select("node", "ptr", "steps", "ends")
