@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from orgscope.llm.decontaminate import Passages, align, find_passages, fold
+from orgscope.llm.decontaminate import Items, Passages, align, find_passages, fold
 
 ITEM = "The quick brown fox jumps over the lazy dog, and then it sleeps beside the river until noon. Nobody minds."
 
@@ -56,6 +56,32 @@ def test_documents(spark, documents):
     items = spark.createDataFrame([(10, ITEM), (11, None), (12, "fox"), (13, "")], "item_id long, text string")
     got = sorted(tuple(r) for r in find_passages(documents(rows), items).collect())
     n = len(ITEM)
-    assert got == [(1, 10, 2, 2 + n, 0), (1, 10, 2, 2 + n, 0), (2, 10, 0, n, 0), (6, 10, 300_000, 300_000 + n, 0)]
+    assert [r for r in got if r[1] == 10] == [
+        (1, 10, 2, 2 + n, 0), (1, 10, 2, 2 + n, 0), (2, 10, 0, n, 0), (3, 10, 0, 50, 0), (6, 10, 300_000, 300_000 + n, 0), (7, 10, 0, 60, 0), (8, 10, 0, 46, 0)]
+    fox = [(1, 18), (1, 18), (2, 16), (3, 16), (6, 300_016), (7, 16)] + [(9, 16 + 20 * k) for k in range(500)]
+    assert [r for r in got if r[1] != 10] == [(i, 12, a, a + 3, 0) for i, a in fox]
     assert find_passages(documents([]), items).collect() == []
     assert find_passages(documents(rows), items.limit(0)).collect() == []
+
+
+def find(items, *texts):
+    data = [t.encode() for t in texts]
+    offsets = np.cumsum([0] + [len(d) for d in data])
+    return sorted(Items(items, 0.08, 40).find(np.frombuffer(b"".join(data), np.uint8), offsets))
+
+
+def test_quotes_of_a_part_are_found():
+    r = random.Random(8)
+    for size in (100, 106, 250, 3000):
+        item = "".join(r.choices("abcdefghijklmnop    ", k=size))
+        around = ["".join(r.choices("qrstuvwxyz ", k=50)) for _ in range(2)]
+        quotes = [item[:size * 9 // 10]] + [item[a:a + size // 2] for a in range(0, size // 2 + 1, max(size // 40, 1))]
+        found = find([(1, item)], *(around[0] + q + around[1] for q in quotes))
+        assert [f[0] for f in found] == list(range(len(quotes)))
+        assert all(abs(a - 50) <= 20 and abs(z - 50 - len(quotes[row])) <= 20 for row, _, a, z, _ in found)
+
+
+def test_short_items_are_found_unchanged_and_as_words():
+    items = [(1, "What is 2+2?"), (2, "art"), (3, "Who wrote the Aeneid, and where? \n"), (4, "¿qué?"), (5, " ")]
+    texts = ["Ask: what is\n2+2? Four.", "party", "", "art", "ART", "who wrote the aeneid, and where?", "who wrote the aeneid, or where?", "x ¿qué?", "a"]
+    assert [(row, i) for row, i, *_ in find(items, *texts)] == [(0, 1), (3, 2), (4, 2), (5, 3), (7, 4)]
