@@ -1,7 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Labels say only which documents are toxic. Words, or beginnings of words, that occur in many
-toxic documents and practically no clean ones label the tokens; on these the field is
+Labels say only which documents are toxic. Words, or beginnings of words, that occur in toxic
+documents too often for chance, and in clean ones no more often than wrong labels explain,
+label the tokens. They are counted over all labelled documents. On these tokens the field is
 trained, with two states (clean, toxic), weights for word beginnings and whole words, and
 transitions that let toxic words come in runs. Forward-backward marginals of a text's tokens
 then give its score, the probability that any of them is toxic, and the offending spans.
@@ -14,8 +15,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,10 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 4
 WINDOW = 32
+#: Share of labels that may be wrong.
+NOISE = 0.1
+#: Features that a task counts before it passes the counts on.
+COUNTED = 300_000
 
 
 def features(word: str) -> tuple[str, ...]:
@@ -107,36 +113,83 @@ class ToxicField:
         return 1 - clean, spans
 
 
-def toxic_features(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
-    """Features that mark toxic texts: in two of them and 3 % at least, practically never in
-    clean ones, and too often for chance, given how many features there are.
+def feature_counts(texts: DataFrame) -> DataFrame:
+    """Texts with each feature, over (id, text, label): feature, toxic, clean, contexts, example.
 
-    Up to four different words of a text count for a feature, so that the stem of a whole
-    family of words stands out in few texts.
+    ``contexts`` has a bit, chosen by hash, for each word that comes before the feature in toxic
+    texts; ``example`` is the id of one of these. The empty feature is in every text.
     """
-    def count(texts: list[list[str]]) -> tuple[Counter[str], Counter[str]]:
-        found, words_found = Counter(), Counter()
-        for words in texts:
-            own = Counter(f for w in set(words) if len(w) >= STEM for f in features(w))
-            found.update(own.keys())
-            words_found.update({f: min(n, 4) for f, n in own.items()})
-        return found, words_found
-
-    if not toxic or not clean:
-        return set()
-    (there, words_there), (elsewhere, _) = count(toxic), count(clean)
-    surprise = np.log((len(toxic) + len(clean)) / len(toxic))
-    least, texts = (np.log(len(there) + 1) + 3) / surprise, max(2, 0.03 * len(toxic))
-    return {f for f, n in there.items() if n >= texts and words_there[f] >= least and elsewhere[f] <= 0.02 * n}
-
-
-def train(texts: Iterable[tuple[str, int]], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> ToxicField:
-    """Fit the field to texts marked toxic (1) or clean (0) by gradient ascent on the likelihood."""
+    def count(batches):
+        toxic, clean, contexts, example = Counter(), Counter(), {}, {}
+
+        def rows():
+            names = list(toxic.keys() | clean.keys())
+            return pd.DataFrame({"feature": names, "toxic": [toxic[f] for f in names], "clean": [clean[f] for f in names],
+                                 "contexts": [contexts.get(f, 0) for f in names], "example": pd.array([example.get(f) for f in names], dtype="Int64")})
+
+        for batch in batches:
+            for i, text, label in zip(batch.id, batch.text, batch.label):
+                words = WORD.findall(text.lower())
+                different = set(words)
+                own = {""}.union(*({w[:n] for w in different} for n in (STEM, STEM + 1, STEM + 2)), {f"={w}" for w in different})
+                if label:
+                    toxic.update(own)
+                    example.update(dict.fromkeys(own, i))
+                    for before, word in set(zip(["", *words], words)):
+                        bit = 1 << crc32(before.encode()) % 63
+                        for f in features(word):
+                            contexts[f] = contexts.get(f, 0) | bit
+                else:
+                    clean.update(own)
+                if len(toxic) + len(clean) > COUNTED:
+                    yield rows()
+                    for counts in (toxic, clean, contexts, example):
+                        counts.clear()
+        yield rows()
+
+    return (texts.where("text is not null").mapInPandas(count, "feature string, toxic long, clean long, contexts long, example long")
+            .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts"), F.max("example").alias("example")))
+
+
+def toxic_features(counts: DataFrame) -> dict[str, int]:
+    """Features that mark toxic texts, each with the id of a text that has it.
+
+    By the Chernoff bound they are in toxic texts too often for chance, given how many features
+    there are, and in clean ones no more often than a share of NOISE wrong labels can explain.
+    Toxic texts count for chance only as far as different words come before the feature, because
+    near copies of one text say no more than the text alone.
+    """
+    counts = counts.persist()
+    every = counts.where("feature = ''").first()
+    if not every or not every.toxic or not every.clean:
+        counts.unpersist()
+        return {}
+    least = float(np.log(counts.where("toxic > 0").count()) + 3)
+    base = every.toxic / (every.toxic + every.clean)
+
+    def surprise(hits: F.Column, others: F.Column, share: float) -> F.Column:
+        """Minus the log of the bound on the probability of so many hits, if each has the probability ``share``."""
+        part = lambda c, p: F.when(c > 0, c * F.log(c / (hits + others) / p)).otherwise(0.0)
+        return F.when(hits > (hits + others) * share, part(hits, share) + part(others, 1 - share)).otherwise(0.0)
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    apart = F.least(toxic, F.bit_count("contexts"))
+    found = counts.where((F.col("feature") != "") & (toxic > 0)).where(
+        (surprise(apart, clean * apart / toxic, base) >= least) & (surprise(clean, toxic, NOISE) <= 3)).select("feature", "example").collect()
+    counts.unpersist()
+    return {r.feature: r.example for r in found}
+
+
+def train(texts: Iterable[tuple[str, int]], labels: Collection[str], rounds: int = 60, rate: float = 0.5, decay: float = 1e-4) -> ToxicField:
+    """Fit the field to texts marked toxic (1) or clean (0) by gradient ascent on the likelihood.
+
+    Words with a feature in ``labels`` count as toxic.
+    """
+    labels = set(labels)
     split: tuple[list, list] = ([], [])
     for text in {(t, bool(y)) for t, y in texts if t and y is not None}:
         split[text[1]].append([w.lower() for w in WORD.findall(text[0])])
-    labels = toxic_features(split[1], split[0])
-    if not labels:
+    if not labels or not split[1]:
         return ToxicField()
     stems = {w[:STEM] for words in split[1] for w in set(words) if not labels.isdisjoint(features(w))}
     # Longer beginnings carry weight only where the stem alone leaves doubt; else they would take
@@ -203,15 +256,20 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         per_class: int = 1500) -> ToxicField:
     """Train on labelled documents outside the held-out fourth.
 
-    At most ``per_class`` toxic and as many clean ones, chosen by a hash of the id, come to
-    the driver; their number bounds model and training time.
+    Toxic features are chosen by counts over all of these, copies of one text counting once.
+    At most ``per_class`` toxic and as many clean documents, chosen by a hash of the id, and one
+    with each toxic feature come to the driver for the weights.
     """
     usable = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).where(
         ~held_out(id_col) & F.col(label_col).isin(0, 1)).distinct()
-    chosen = [r for label in (0, 1) for r in usable.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_class).collect()]
-    few = docs.sparkSession.createDataFrame(chosen, "id long, label int")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(F.broadcast(few), "id").select("text", "label")
-    return train((r.text, r.label) for r in texts.toLocalIterator())
+    texts = docs.where(~held_out(id_col)).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    single = texts.select("id", F.xxhash64("text").alias("copy")).join(usable, "id").groupBy("copy", "label").agg(F.min("id").alias("id")).select("id", "label")
+    marks = toxic_features(feature_counts(texts.join(single, "id")))
+    if not marks:
+        return ToxicField()
+    chosen = {tuple(r) for label in (0, 1) for r in usable.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_class).collect()}
+    few = docs.sparkSession.createDataFrame(sorted(chosen | {(i, 1) for i in marks.values()}), "id long, label int")
+    return train(((r.text, r.label) for r in texts.join(F.broadcast(few), "id").select("text", "label").toLocalIterator()), marks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicField, id_col: str = "doc_id", text_col: str = "text", at: float = 0.3) -> DataFrame:

@@ -47,6 +47,16 @@ def test_toxicity_on_held_out_documents(spark, documents):
     assert toxicity.score_toxicity(documents([]), model).collect() == []
 
 
+def test_rare_and_short_toxic_words_despite_wrong_labels(spark, documents):
+    """Made-up insults: blarf in most toxic texts, vix in 14 of 614; three texts with blarf are labelled clean."""
+    r = random.Random(13)
+    docs = [text(r, 30, ["blarf"] * (i < 603) + ["vix"] * (603 <= i < 617)) for i in range(3000)]
+    labels = spark.createDataFrame([(i, int(3 <= i < 617)) for i in range(3000)], "doc_id long, toxic int")
+    model = toxicity.fit(documents(list(enumerate(docs))), labels)
+    new = [(k, text(r, 30, extra)) for k, extra in enumerate([["blarf"], ["vix"], ["vixen"], []])]
+    assert [row.predicted for row in toxicity.score_toxicity(documents(new), model).orderBy("doc_id").collect()] == [1, 1, 0, 0]
+
+
 def test_marginals_equal_the_sum_over_all_taggings():
     from itertools import product
     model = toxicity.ToxicField({"zorg": 3.0, "=zorgan": 1.0, "blar": -1.0}, -1.5, (1.0, 0.4, 0.7, 1.3))
