@@ -46,6 +46,41 @@ This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 Intern
     "CC-BY-NC-4.0": """Licensed under CC BY-NC 4.0.
 
 This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "GPL-2.0-only": """This work is licensed under the GNU General Public License, version 2.
+
+Licensed under the GNU General Public License, version 2.
+
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.
+
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; version 2 of the License.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    "LGPL-2.1-only": """This work is licensed under the GNU Lesser General Public License, version 2.1.
+
+Licensed under the GNU Lesser General Public License, version 2.1.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.
+
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0-only": """This work is licensed under the GNU Lesser General Public License, version 3.
+
+Licensed under the GNU Lesser General Public License, version 3.""",
+    "LGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-only": """This work is licensed under the GNU Affero General Public License, version 3.
+
+Licensed under the GNU Affero General Public License, version 3.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "CC0-1.0": """Licensed under CC0 1.0.
+
+To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.""",
+    "CC-BY-ND-4.0": """Licensed under CC BY-ND 4.0.
+
+This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.""",
+    "CC-BY-NC-SA-4.0": """Licensed under CC BY-NC-SA 4.0.
+
+This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.""",
+    "CC-BY-NC-ND-4.0": """Licensed under CC BY-NC-ND 4.0.
+
+This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.""",
 }
 
 
