@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgscope.session import cut_lineage
+from orgscope.session import cut_lineage, in_few_partitions
 
 MAX_DEPTH = 100
 
@@ -65,7 +65,7 @@ def hierarchy_closure(employees: DataFrame, id_col: str = "employee_id",
                           (F.coalesce("p.depth", F.lit(0)) + F.lit(step)).alias("depth")))
         if 2 * step - 1 > max_depth and not jumped.where(F.col("depth") > max_depth).isEmpty():
             raise HierarchyError(f"a reporting chain is longer than {max_depth} steps or has a cycle")
-        pairs = cut_lineage(pairs.unionByName(jumped))
+        pairs = cut_lineage(in_few_partitions(pairs.unionByName(jumped)))
         up = cut_lineage(up.alias("a").join(up.alias("b"), F.col("a.anc") == F.col("b.node"))
                          .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc")))
         step *= 2
@@ -108,7 +108,7 @@ def walk_ends(employees: DataFrame, id_col: str = "employee_id",
         moved = (state.where(~F.col("ends")).join(nxt, F.col("ptr") == F.col("t_node"), "left")
                  .select("node", F.col("t_ptr").alias("ptr"), (F.col("steps") + F.col("t_steps")).alias("steps"),
                          F.col("t_ends").alias("ends")))
-        state = cut_lineage(state.where("ends").unionByName(moved))
+        state = cut_lineage(in_few_partitions(state.where("ends").unionByName(moved)))
         span *= 2
     if with_pointer:
         return state.select("node", "ptr", "steps", "ends")

@@ -88,3 +88,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def in_few_partitions(df: DataFrame) -> DataFrame:
+    """``df`` in at most as many partitions as a shuffle makes.
+
+    A loop that unites what it keeps with what it changed adds partitions in every
+    round; merging them again keeps later rounds as cheap as the first.
+    """
+    return df.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

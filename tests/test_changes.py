@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import sequential as S
-from conftest import assert_same_bag, duck, load_closure
+from reference import assert_same_bag, duck, load_closure
 from orgscope.operators import changes as C
 from orgscope.operators.hierarchy import HierarchyError, hierarchy_closure
 from orgscope.plans.changes import changed_snapshot

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from conftest import duck
+from reference import duck
 from orgscope.plans import access, analytics, integrity, load, reports, scope, sql, writes
 from orgscope.plans.common import snapshot
 from orgscope.sources.store import TableStore

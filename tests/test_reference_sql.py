@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_bag, duck
+from reference import assert_same_bag, duck
 from orgscope.operators.scope import PermissionDenied, resolve_principal
 from orgscope.plans import access, analytics, hierarchy, integrity, reports, scope, writes
 from orgscope.plans.common import snapshot

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag
+from reference import assert_same_bag
 from orgscope.operators import scope as SC
 from orgscope.plans import access, changes, streams, writes
 from orgscope.plans.common import closure_of, snapshot
