@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgscope.llm import (bpe_codec, decontaminate, exact_shuffle, exact_topk, jaccard_join, license_scan, quality_model, toxicity,
+from orgscope.llm import (bpe_codec, decontaminate, exact_shuffle, exact_topk, jaccard_join, license_scan, merkle_manifest, quality_model, toxicity,
                           url_reputation, warc_archive)
 from orgscope.session import scratch_path
 
@@ -76,6 +78,24 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 
 
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of the documents by source, and a drill that shows whether it would notice changes.
+
+    In about a fifth of the documents, chosen by a checksum of the id, the drill lower-cases the letters
+    A-Z of the text, then checks every document against the root with its original proof.
+    """
+    digest = lambda text: merkle_manifest.record_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = table(spark, folder, "documents").select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                                                    F.when(chosen, digest(lowered)).alias("changed"))
+    found = F.coalesce("record.changed", "record.leaf")
+    return (merkle_manifest.build_manifest(docs)
+            .select("record.doc_id", "record.leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+                    merkle_manifest.fold(found, F.col("steps")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
 def leaked_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold benchmark items."""
     return decontaminate.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
