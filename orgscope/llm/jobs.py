@@ -7,8 +7,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgscope.llm import (bpe_codec, decontaminate, exact_shuffle, exact_topk, jaccard_join, license_scan, merkle_manifest, quality_model, toxicity,
-                          url_reputation, warc_archive)
+from orgscope.llm import (bpe_codec, decontaminate, exact_shuffle, exact_topk, jaccard_join, license_scan, merkle_manifest, quality_model, token_alignment,
+                          toxicity, url_reputation, warc_archive)
 from orgscope.session import scratch_path
 
 #: Rules of the page filter: a host with all its subdomains, and the beginning of the path.
@@ -78,6 +78,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 
 
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the byte-level and the piece vocabulary cut every document alike, and how usual its token pairs are."""
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"))
+
+
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle manifest of the documents by source, and a drill that shows whether it would notice changes.
 
