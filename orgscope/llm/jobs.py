@@ -7,8 +7,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgscope.llm import (bpe_codec, decontaminate, exact_shuffle, exact_topk, jaccard_join, license_scan, merkle_manifest, quality_model, token_alignment,
-                          toxicity, url_reputation, warc_archive)
+from orgscope.llm import (bpe_codec, decontaminate, exact_shuffle, exact_topk, jaccard_join, license_scan, merkle_manifest, quality_model, secret_scan,
+                          token_alignment, toxicity, url_reputation, warc_archive)
 from orgscope.session import scratch_path
 
 #: Rules of the page filter: a host with all its subdomains, and the beginning of the path.
@@ -78,6 +78,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 
 
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each kind stand on their own, their digest, and all spans as text."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    own = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.KINDS[:secret_scan.OWN]))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secret_scan.find_secrets(table(spark, folder, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(own), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """Where the byte-level and the piece vocabulary cut every document alike, and how usual its token pairs are."""
     return token_alignment.align_tokenizers(table(spark, folder, "documents"))
