@@ -112,22 +112,23 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self.beside = {pair for i, p in enumerate(names) if not self.pieces.is_byte(i) for pair in zip(p.replace("▁", " "), p.replace("▁", " ")[1:])}
         self.a_size, self.b_size = (np.array([len(t) for t in table], np.int64) for table in (self.a_bytes, self.b_bytes))
-        text = lambda n, end: np.array([f"{i}{end}" for i in range(n)], dtype=object)
-        self.texts = [text(len(self.a_bytes), ","), text(len(self.a_bytes), "|"), text(len(self.b_bytes), ","), text(len(self.b_bytes), ";")]
-
-    def _tokens(self, a: list[int], a_start: int, b: list[int], b_start: int) -> Tokens:
+        # How each id is written within its group and, after that, at the end of its side of the group.
+        self.texts = np.array([f"{i}{end}" for table, last in ((self.a_bytes, "|"), (self.b_bytes, ";")) for i in range(len(table))
+                               for end in (",", last)], dtype=bytes)
+
+    def _tokens(self, a: list[int], a_text: str, a_start: int, b: list[int], b_text: str, b_start: int) -> Tokens | None:
+        """The tokens of two texts that begin at the given bytes, or None if their bytes aren't the texts'."""
+        if b"".join(map(self.b_bytes.__getitem__, b)) != b_text.encode():
+            return None
         a, b = np.array(a, np.int64), np.array(b, np.int64)
-        return Tokens(a, a_start + np.cumsum(self.a_size[a]), b, b_start + np.cumsum(self.b_size[b]))
-
-    def _are(self, a: list[int], a_text: str, b: list[int], b_text: str) -> bool:
-        """Whether the tokens' bytes are the texts'."""
-        return (b"".join(map(self.a_bytes.__getitem__, a)) == a_text.encode()
-                and b"".join(map(self.b_bytes.__getitem__, b)) == b_text.encode())
+        tokens = Tokens(a, a_start + np.cumsum(self.a_size[a]), b, b_start + np.cumsum(self.b_size[b]))
+        # Byte-level tokens are stretches of the text, so only their length could differ.
+        return tokens if (tokens.a_ends[-1] - a_start if len(a) else 0) == len(a_text.encode()) else None
 
     def encode(self, text: str) -> Tokens | None:
         """Tokens of a space and a whole text, or None if one vocabulary does not give back its bytes."""
         a, b = self.encoding.encode_ordinary(" " + text), self.pieces.encode(text, num_threads=1)
-        return self._tokens(a, 0, b, 0) if self._are(a, " " + text, b, " " + text) else None
+        return self._tokens(a, " " + text, 0, b, " " + text, 0)
 
     def ranges(self, text: str, size: int) -> Iterator[tuple[str, int, str, int]]:
         """Cut a space and a text about every ``size`` characters: the range of each vocabulary and its first byte."""
@@ -148,18 +149,27 @@ class Aligner:
             b = self.pieces.encode(b_text[1:], num_threads=1)
         else:  # the space that the encoder adds stays with a line feed, which no piece joins to its neighbours
             b = self.pieces.encode("\n" + b_text, num_threads=1)[len(self.pieces.encode("\n")):]
-        return self._tokens(a, a_start, b, b_start) if self._are(a, a_text, b, b_text) else None
+        return self._tokens(a, a_text, a_start, b, b_text, b_start)
 
-    def groups(self, t: Tokens) -> tuple[str, np.ndarray]:
+    def groups(self, t: Tokens) -> tuple[bytes, np.ndarray]:
         """Closed groups as text, ``a1,a2|b1;`` each, and the id pair linked at the end of each."""
-        ends = t.common_ends()
-        a_upto, b_upto = np.searchsorted(t.a_ends, ends, side="right"), np.searchsorted(t.b_ends, ends, side="right")
-        a_at = np.arange(len(t.a)) + np.append(0, b_upto)[np.searchsorted(ends, t.a_ends)]
-        b_at = np.arange(len(t.b)) + a_upto[np.searchsorted(ends, t.b_ends)]
-        out, (a_more, a_last, b_more, b_last) = np.empty(len(t.a) + len(t.b), dtype=object), self.texts
-        out[a_at], out[b_at] = a_more[t.a], b_more[t.b]
-        out[a_at[a_upto - 1]], out[b_at[b_upto - 1]] = a_last[t.a[a_upto - 1]], b_last[t.b[b_upto - 1]]
-        return "".join(out.tolist()), t.a[a_upto - 1] * _PIECES + t.b[b_upto - 1]
+        first = min(t.a_ends[0], t.b_ends[0])
+        a_last, b_last = (_found(ends - first, others - first) for ends, others in ((t.a_ends, t.b_ends), (t.b_ends, t.a_ends)))
+        a_upto, b_upto = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        # A group's first tokens follow the second ones of all groups before it, its second tokens the first ones up to its own.
+        a_at = np.arange(len(t.a)) + np.append(0, b_upto)[np.cumsum(a_last) - a_last]
+        b_at = np.arange(len(t.b)) + a_upto[np.cumsum(b_last) - b_last]
+        at = np.empty(len(t.a) + len(t.b), np.int64)
+        at[a_at] = 2 * t.a + a_last
+        at[b_at] = 2 * (t.b + len(self.a_bytes)) + b_last
+        return self.texts[at].tobytes().translate(None, b"\0"), t.a[a_last] * _PIECES + t.b[b_last]
+
+
+def _found(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which of the ``values`` are ``among`` others; both ascend from about 0."""
+    marked = np.zeros(max(values[-1], among[-1]) + 1, dtype=bool)
+    marked[among] = True
+    return marked[values]
 
 
 @functools.cache
@@ -170,7 +180,7 @@ def loaded(files: tuple[str, str]) -> Aligner:
 
 LINKS = "n_groups long, pairs array<int>, times array<int>"
 OPEN = "row_id long, node long, is_open boolean, head array<array<long>>, tail array<array<long>>"
-CLOSED = f"at long, groups string, {LINKS}"
+CLOSED = f"at long, groups binary, {LINKS}"
 
 
 def _links(pairs: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
@@ -208,7 +218,7 @@ def _whole_texts(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
                     rows.append((doc_id, 0, 0, "", *_links(NONE.a)))
                 else:
                     groups, pairs = aligner.groups(tokens)
-                    rows.append((doc_id, len(tokens.a), len(tokens.b), hashlib.sha256(groups[:-1].encode()).hexdigest(), *_links(pairs)))
+                    rows.append((doc_id, len(tokens.a), len(tokens.b), hashlib.sha256(groups[:-1]).hexdigest(), *_links(pairs)))
             yield pd.DataFrame(rows, columns=_names(schema))
 
     return docs.mapInPandas(align, schema)
@@ -249,18 +259,18 @@ def _long_texts(docs: DataFrame, files: tuple[str, str], size: int, scratch: str
         return pd.DataFrame(rows, columns=_names(f"{OPEN}, {CLOSED}"))
 
     def digest(batches):
-        row_id, sha, held = None, None, ""
+        row_id, sha, held = None, None, b""
         for batch in batches:
             for i, groups in zip(batch.row_id, batch.groups):
                 if i != row_id:
                     if sha:
-                        sha.update(held[:-1].encode())
+                        sha.update(held[:-1])
                         yield pd.DataFrame([(row_id, sha.hexdigest())], columns=["row_id", "groups_sha256"])
-                    row_id, sha, held = i, hashlib.sha256(), ""
-                sha.update(held.encode())
+                    row_id, sha, held = i, hashlib.sha256(), b""
+                sha.update(held)
                 held = groups
         if sha:
-            sha.update(held[:-1].encode())
+            sha.update(held[:-1])
             yield pd.DataFrame([(row_id, sha.hexdigest())], columns=["row_id", "groups_sha256"])
 
     ranges = "row_id long, doc_id long, node long, a_text string, a_start long, b_text string, b_start long"
