@@ -15,7 +15,7 @@ from orgscope.plans.scope import OWNED_ROWS_SQL_TEMPLATE
 from orgscope.session import scratch_path
 from orgscope.sources.schemas import PAYROLL
 from orgscope.sources.store import TableStore
-from orgscope.streaming import jobs
+from orgscope.streaming import jobs, monitor
 
 ADMIN_USER = 1
 
@@ -57,6 +57,14 @@ def stream_authorize_requests(spark: SparkSession, folder: str, root: str | None
     return store.read("decisions")
 
 
+def closure_stream_restart_audit(spark: SparkSession, folder: str, root: str | None = None,
+                                 files_per_batch: int | None = None) -> DataFrame:
+    """Daily figures on the employee change feed, the same however its stream was cut or interrupted."""
+    store, checkpoint = _workspace(spark, "change_feed_days", root)
+    monitor.monitor_changes(spark, folder, store, checkpoint, files_per_batch)
+    return store.read(monitor.FIGURES)
+
+
 # DuckDB reference SQL: once the streams have read everything, they equal
 # the batch results - every pay record user 1 may see, and the batch call
 # decisions.

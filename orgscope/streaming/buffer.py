@@ -67,7 +67,8 @@ def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def _progress(store: TableStore):
+def progress(store: TableStore):
+    """What the last committed micro-batch recorded, None before the first."""
     if not store.has(PROGRESS):
         return None
     rows = store.read(PROGRESS).collect()
@@ -91,7 +92,7 @@ class ReorderBuffer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
-        prog = _progress(self.store)
+        prog = progress(self.store)
         if prog is not None and prog["batch_id"] >= batch_id:
             return  # already committed: a replay after a failure
         released_before = prog["released_before"] if prog is not None else None
@@ -114,7 +115,7 @@ class ReorderBuffer:
 
     def flush(self) -> None:
         """Publish, provisionally, the result over everything still buffered."""
-        prog = _progress(self.store)
+        prog = progress(self.store)
         if prog is None or not self.store.has(BUFFER):
             return
         pool = self._buffered()

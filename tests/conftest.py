@@ -6,15 +6,10 @@ the TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from orgscope.session import get_session
-
-
-def tables_at(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from reference import tables_at
 
 
 @pytest.fixture(scope="session")

@@ -16,12 +16,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import sequential as S
-from reference import assert_same_bag, duck, load_closure
+from reference import assert_same_bag, duck, load_closure, tables_at
 from orgscope.operators import changes as C
 from orgscope.operators.hierarchy import HierarchyError, hierarchy_closure
-from orgscope.plans.changes import changed_snapshot
+from orgscope.plans.changes import apply_employee_changes, changed_snapshot, scoped_hr_import
 from orgscope.plans.common import GRANTS_CTE_SQL, closure_of, snapshot
+from orgscope.plans.writes import bulk_load
 from orgscope.sources.schemas import EMPLOYEES
+from orgscope.sources.store import TableStore
 
 
 def _naive(folder):
@@ -174,3 +176,41 @@ def test_orphan_manager_is_one_step_up(spark):
             (3, "c", "t", 1, 1, 2, pd.Timestamp("2020-01-01").date(), "c@x", False)]
     got = {tuple(r) for r in hierarchy_closure(spark.createDataFrame(rows, EMPLOYEES)).collect()}
     assert got == {(1, 1, 0), (2, 2, 0), (3, 3, 0), (77, 2, 1), (2, 3, 1), (77, 3, 2)}
+
+
+def _import_outcomes(folder: str, user: int) -> tuple[dict, dict]:
+    """Outcome of every change as a statement of ``user``, one at a time, and the final table."""
+    org, out = S.Organisation(duck(folder)), {}
+    for e in [e for e in org.events if e["op"] in ("INSERT", "UPDATE", "DELETE")]:
+        k, scopes, assigned = e["employee_id"], org.scopes.get(user, set()), org.assigned.get(user, set())
+        inside = ("ALL" in scopes or "DEPARTMENT" in scopes and (e["employee"] or {}).get("department_id") in assigned
+                  or "OWN" in scopes and k is not None and k == org.linked[user]
+                  or "TEAM" in scopes and k in org.team(org.linked[user]) & set(org.table))
+        if e["op"] != "INSERT" and k not in org.visible(user):
+            out[e["event_id"]] = "not_found"
+        elif e["op"] != "DELETE" and not inside:
+            out[e["event_id"]] = "blocked"
+        else:
+            out[e["event_id"]] = "rejected" if org.change(e) else "ok"
+    return out, org.table
+
+
+@pytest.mark.parametrize("name,scopes", [("sf0.01", {"DEPARTMENT", "OWN", "TEAM"}), ("sf0.01", {"OWN", "TEAM"}), ("odd", {"ALL"})])
+def test_import_on_behalf_of_one_account(spark, tmp_path, name, scopes):
+    """The account of each kind that the feed gives most to do, against one statement at a time."""
+    folder = tables_at(name)
+    org = S.Organisation(duck(folder))
+    named = {e["employee_id"] for e in org.events if e["op"] == "UPDATE"}
+    user = max((u for u, held in org.scopes.items() if held == scopes), key=lambda u: (len(org.visible(u) & named), u))
+    got = {r.event_id: r.outcome for r in scoped_hr_import(spark, folder, user, str(tmp_path)).collect()}
+    want, table = _import_outcomes(folder, user)
+    assert got == want and "ok" in want.values()
+    assert {r.employee_id: r.asDict() for r in TableStore(spark, str(tmp_path)).read("employees").collect()} == table
+
+
+def test_changes_build_on_what_the_store_holds(spark, small, tmp_path):
+    """Employees that a bulk load published stay when the feed is applied to the same store."""
+    bulk_load(spark, small, store_root=str(tmp_path))
+    loaded = {r.employee_id for r in TableStore(spark, str(tmp_path)).read("employees").collect()}
+    after = {r.employee_id for r in apply_employee_changes(spark, small, str(tmp_path)).collect()}
+    assert loaded <= after

@@ -8,6 +8,7 @@ stream sees the feed in several deliveries.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -15,7 +16,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reference import assert_same_bag
+from reference import assert_same_bag, duck, tables_at
+from sequential import Organisation
 from orgscope.operators import scope as SC
 from orgscope.plans import access, changes, streams, writes
 from orgscope.plans.common import closure_of, snapshot
@@ -130,3 +132,45 @@ def test_late_events_between_two_runs_keep_their_place(spark, small, tmp_path, j
     job(spark, folder, root=root)
     pq.write_table(data.take(held_back + list(range(middle, data.num_rows))), f"{folder}/hr_events.parquet/part-1.parquet")
     assert_same_bag(job(spark, folder, root=root).collect(), batch(spark, small).collect(), "after two runs")
+
+
+def _figures(folder: str) -> list[tuple]:
+    """Daily figures of the change feed, day by day and change by change."""
+    org, day = Organisation(duck(folder)), dt.timedelta(days=1)
+    changes = [e for e in org.events if e["op"] in ("INSERT", "UPDATE", "DELETE")]
+    days = sorted({e["received_at"].date() for e in org.events})
+    midnight = lambda d: dt.datetime.combine(d, dt.time())
+    late = {e["event_id"] for e in changes if e["received_at"] > e["ts"] + DEFAULT_LATENESS}
+    released = {}
+    for e in changes:
+        fit = [d for d in days if d >= e["received_at"].date() and midnight(d) + day > e["ts"] + DEFAULT_LATENESS]
+        if e["event_id"] not in late and fit:
+            released[e["event_id"]] = fit[0]
+    refused = {e["event_id"] for e in changes if e["event_id"] in released and org.change(e)}
+    rows, waiting = [], 0
+    for d in days:
+        came = [e["event_id"] for e in changes if e["received_at"].date() == d]
+        left = [i for i, on in released.items() if on == d]
+        waiting += len(came) - len(late & set(came)) - len(left)
+        rows.append((d, len(came), len(late & set(came)), len(left), len(refused & set(left)), waiting))
+    return rows
+
+
+def test_change_figures_do_not_depend_on_how_the_stream_was_cut(spark, tmp_path):
+    """One run over everything, and two runs over five files in reverse order, cut in the middle of days."""
+    source = str(tmp_path / "source")
+    split_folder(tables_at("sf0.01"), source, "hr_events", 1, present=0)
+    # Made up for the test: every ninth event arrives five days later than it did.
+    duck(tables_at("sf0.01")).execute(f"""COPY (SELECT * REPLACE (received_at + to_days(CASE WHEN event_id % 9 = 0 THEN 5 ELSE 0 END) AS received_at)
+                                                 FROM hr_events) TO '{source}/hr_events.parquet' (FORMAT parquet)""")
+    want = _figures(source)
+    assert sum(r[4] for r in want) and sum(r[2] for r in want)
+    assert sorted(map(tuple, streams.closure_stream_restart_audit(spark, source).collect())) == want
+    folder, root = str(tmp_path / "in"), str(tmp_path / "run")
+    paths = split_folder(source, folder, "hr_events", 5, present=0)
+    data = pq.read_table(f"{source}/hr_events.parquet")
+    for run in ((4, 3), (2, 1, 0)):
+        for i in run:
+            pq.write_table(data.slice(i * -(-data.num_rows // 5), -(-data.num_rows // 5)), paths[i])
+        got = streams.closure_stream_restart_audit(spark, folder, root, files_per_batch=1)
+    assert sorted(map(tuple, got.collect())) == want
