@@ -14,6 +14,9 @@ from orgscope.llm import bpe_codec, decontaminate, jaccard_join, quality_model,
 from orgscope.llm.jobs import table
 from orgscope.session import scratch_path
 
+#: Words from which on a short benchmark item counts as a leak.
+LEAST_WORDS = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
@@ -36,8 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return without(docs, decontaminate.find_passages(docs, table(spark, folder, "benchmark")).select("doc_id"))
+    """Documents that hold no benchmark item. An item of a few ordinary words, such as a name, gives nothing away."""
+    found = decontaminate.find_passages(docs, table(spark, folder, "benchmark"))
+    return without(docs, found.where(f"kind <> 'short' or words >= {LEAST_WORDS}").select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -210,9 +210,10 @@ class Items:
         self.passages = Passages([(n, t) for n, (_, _, t) in enumerate(self.parts)], edit_share, min_bytes)
         self.short = ShortItems([(i, t.strip()) for i, t in folded if len(t) < least and t.strip()])
 
-    def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """As ``Passages.find``. Overlapping windows make one quote, with the edits of the closest of them."""
-        yield from self.short.find(data, offsets)
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int, str]]:
+        """As ``Passages.find``, with the kind of match. Overlapping windows make one quote, with the edits of the closest of them."""
+        for hit in self.short.find(data, offsets):
+            yield *hit, "short"
         hits: dict[tuple[int, int], list[tuple[int, int, int, bool]]] = {}
         for row, n, a, z, edits in self.passages.find(data, offsets):
             item, whole, _ = self.parts[n]
@@ -228,17 +229,18 @@ class Items:
             for group in groups:
                 whole = [hit[:3] for hit in group if hit[3]]
                 for a, z, edits in whole or [(group[0][0], max(hit[1] for hit in group), min(hit[2] for hit in group))]:
-                    yield row, self.ids[item], a, z, edits
+                    yield row, self.ids[item], a, z, edits, "whole" if whole else "part"
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                   item_text_col: str = "text", edit_share: float = 0.08, min_bytes: int = 40) -> DataFrame:
-    """Occurrences of benchmark items in documents: doc_id, item_id, begin, end (characters), edits.
+    """Occurrences of benchmark items in documents: doc_id, item_id, begin, end (characters), edits, kind, words.
 
     An item counts as found if a part of the text differs from it, or from one of its windows
     (see ``parts``), by at most ``edit_share`` of its bytes. A quote of a part gives the place of
     that part. Items under ``min_bytes`` bytes have to occur unchanged, as words of their own,
-    and every occurrence counts. Null and blank items are left out. Neighbouring occurrences of
+    and every occurrence counts. ``kind`` is 'whole', 'part' or, for such items, 'short'; as these may be
+    ordinary words, ``words``, the number of words found, helps to tell a leak from a coincidence. Null and blank items are left out. Neighbouring occurrences of
     one longer item give one row. Repeated documents and items give rows each. The benchmark is
     cut into parts of bounded size, each looked for in a pass of its own.
     """
@@ -252,13 +254,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             for batch in batches:
                 out = []
                 for first, data, offsets in bytetext.slices(batch.column(1)):
-                    for row, item, a, z, edits in known.find(data, offsets):
+                    for row, item, a, z, edits, kind in known.find(data, offsets):
                         text = data[offsets[row]:offsets[row + 1]].tobytes()
-                        begin = len(text[:a].decode(errors="ignore"))
-                        out.append((batch.column(0)[first + row].as_py(), item, begin, begin + len(text[a:z].decode(errors="ignore")), edits))
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["doc_id", "item_id", "begin", "end", "edits"]), schema, preserve_index=False)
-        schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "item_id", "begin", "end", "edits")])
-        return rows.mapInArrow(find, "doc_id long, item_id long, begin long, end long, edits long")
+                        begin, found = len(text[:a].decode(errors="ignore")), text[a:z].decode(errors="ignore")
+                        out.append((batch.column(0)[first + row].as_py(), item, begin, begin + len(found), edits, kind, len(text[a:z].split())))
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=schema.names), schema, preserve_index=False)
+        schema = pa.schema([(n, pa.string() if n == "kind" else pa.int64()) for n in ("doc_id", "item_id", "begin", "end", "edits", "kind", "words")])
+        return rows.mapInArrow(find, "doc_id long, item_id long, begin long, end long, edits long, kind string, words long")
 
     shares = [[tuple(r) for r in items.where(F.expr(f"pmod(xxhash64(text), {passes}) = {p}")).collect()] for p in range(passes)]
     return reduce(DataFrame.union, map(search, shares))

@@ -54,7 +54,10 @@ def test_documents(spark, documents):
     rows = [(1, "é " + ITEM + " é"), (2, shout), (3, ITEM[:50]), (4, None), (5, ""), (6, "x" * 300_000 + ITEM), (1, "é " + ITEM + " é"),
             (7, ITEM[:60]), (8, ITEM[60:]), (9, "The quick brown fox " * 500)]
     items = spark.createDataFrame([(10, ITEM), (11, None), (12, "fox"), (13, "")], "item_id long, text string")
-    got = sorted(tuple(r) for r in find_passages(documents(rows), items).collect())
+    found = find_passages(documents(rows), items).collect()
+    got = sorted(tuple(r)[:5] for r in found)
+    assert {(r.doc_id, r.kind, r.words) for r in found if r.item_id == 10 and r.doc_id in (1, 7)} == {(1, "whole", len(ITEM.split())), (7, "part", len(ITEM[:60].split()))}
+    assert {(r.kind, r.words) for r in found if r.item_id == 12} == {("short", 1)}
     n = len(ITEM)
     assert [r for r in got if r[1] == 10] == [
         (1, 10, 2, 2 + n, 0), (1, 10, 2, 2 + n, 0), (2, 10, 0, n, 0), (3, 10, 0, 50, 0), (6, 10, 300_000, 300_000 + n, 0), (7, 10, 0, 60, 0), (8, 10, 0, 46, 0)]
@@ -78,7 +81,7 @@ def test_quotes_of_a_part_are_found():
         quotes = [item[:size * 9 // 10]] + [item[a:a + size // 2] for a in range(0, size // 2 + 1, max(size // 40, 1))]
         found = find([(1, item)], *(around[0] + q + around[1] for q in quotes))
         assert [f[0] for f in found] == list(range(len(quotes)))
-        assert all(abs(a - 50) <= 20 and abs(z - 50 - len(quotes[row])) <= 20 for row, _, a, z, _ in found)
+        assert all(abs(a - 50) <= 20 and abs(z - 50 - len(quotes[row])) <= 20 for row, _, a, z, *_ in found)
 
 
 def test_short_items_are_found_unchanged_and_as_words():
