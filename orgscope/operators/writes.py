@@ -3,13 +3,13 @@
 Statements (insert, update, delete) are all or nothing, like one SQL
 statement under a row-level policy: reads, updates and deletes silently skip
 rows the user cannot see; inserting or moving a row out of scope refuses the
-whole statement. New table versions are always built from the *full* base
-table, so rows hidden from the writer survive unchanged.
+whole statement. Only the rows that a statement touches are returned and
+written, so rows hidden from the writer survive unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgscope.operators.scope import Principal, principal_owners, row_filter
@@ -28,26 +28,11 @@ def outside_scope(df: DataFrame, owner_col: str, t: Tables, p: Principal,
                    df[owner_col] == owners["owner_id"], "left_anti")
 
 
-def update_where_visible(base: DataFrame, key: str, owner_col: str, t: Tables, p: Principal,
-                         closure: DataFrame, cond, assignments: dict) -> tuple[DataFrame, DataFrame]:
-    """Apply ``assignments`` to visible rows matching ``cond``; return (new table, changed keys).
-
-    The changed keys are found on the scoped table; the new version is the
-    full base table left-joined to them, so hidden rows pass through untouched.
-    """
-    hits = row_filter(base, owner_col, t, p, closure).where(cond).select(key)
-    flagged = base.join(hits.withColumn("_hit", F.lit(True)), key, "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    cols = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
-            for c in base.columns]
-    return flagged.select(*cols), hits
-
-
-def delete_where_visible(base: DataFrame, key: str, owner_col: str, t: Tables, p: Principal,
-                         closure: DataFrame, cond) -> tuple[DataFrame, DataFrame]:
-    """Remove visible rows matching ``cond``; return (new table, deleted keys)."""
-    hits = row_filter(base, owner_col, t, p, closure).where(cond).select(key)
-    return base.join(hits, key, "left_anti"), hits
+def visible_rows(base: DataFrame, owner_col: str, t: Tables, p: Principal, closure: DataFrame, cond: Column,
+                 assignments: dict[str, Column] | None = None) -> DataFrame:
+    """The visible rows of ``base`` that match ``cond``, with ``assignments`` applied."""
+    return row_filter(base, owner_col, t, p, closure).where(cond).select(
+        *[assignments[c].alias(c) if assignments and c in assignments else F.col(c) for c in base.columns])
 
 
 def assign_ids(rows: DataFrame, order_cols: list[str], floor: DataFrame, out: str = "new_id") -> DataFrame:

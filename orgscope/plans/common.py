@@ -22,12 +22,13 @@ def snapshot(spark: SparkSession, folder: str, store_root: str | None = None) ->
     t = Tables.from_folder(spark, folder)
     if store_root is None:
         return t
-    parts = TableStore(spark, store_root).versions()
-    last = {name: max(commit for commit, _ in found) for name, found in parts.items()}
+    store = TableStore(spark, store_root)
+    parts = store.versions()
+    last = {name: max(part.commit for part in found) for name, found in parts.items()}
     published = {name for name in parts if name in SCHEMAS and name != CLOSURE}
     if last.get(CLOSURE, -1) >= last.get("employees", 0):
         published.add(CLOSURE)
-    return t.with_tables(**{name: spark.read.parquet(*[path for _, path in parts[name]]) for name in published})
+    return t.with_tables(**{name: store.merged(parts[name]) for name in published})
 
 
 def closure_of(t: Tables) -> DataFrame:

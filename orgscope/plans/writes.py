@@ -1,7 +1,7 @@
 """Write jobs: scoped statements, leave commands, payroll runs and bulk loads.
 
 Every job reads a pinned snapshot (the tables in ``folder``, or the version in
-its store once there is one), decides, writes new table versions into a
+its store once there is one), decides, writes the rows that it adds, changes or deletes into a
 ``TableStore`` (a fresh one below the shared checkpoint folder unless
 ``store_root`` is given) and publishes them with one commit. Outcome tables are written beside the data and returned as read back
 from the store, so the result is exactly what was published.
@@ -24,9 +24,12 @@ from orgscope.plans.changes import changed_snapshot
 from orgscope.plans.common import GRANTS_CTE_SQL, closure_for, closure_of, snapshot
 from orgscope.session import cut_lineage, scratch_path
 from orgscope.sources.schemas import EMPLOYEES, LEAVE_REQUESTS, MONEY, PAYROLL, SCHEMAS
-from orgscope.sources.store import TableStore
+from orgscope.sources.store import DELETED, TableStore
+from orgscope.sources.tables import Tables, table_path
 
 ADMIN_USER = 1
+#: Commits on top of one another that a table may consist of before it is rewritten as a whole.
+MOST_PARTS = 50
 
 
 class WriteRefused(RuntimeError):
@@ -37,6 +40,15 @@ def _store(spark: SparkSession, store_root: str | None) -> TableStore:
     return TableStore(spark, store_root or scratch_path(spark, "store"))
 
 
+def _publish(store: TableStore, t: Tables, results: dict[str, DataFrame] | None = None, added: dict[str, DataFrame] | None = None,
+             changed: dict[str, DataFrame] | None = None, deleted: dict[str, DataFrame] | None = None) -> None:
+    """Commit new rows, changed rows and deleted rows of the snapshot's tables, and whole ``results``, at once."""
+    marked = {name: df.withColumn(DELETED, F.lit(gone)) for gone, frames in ((False, changed), (True, deleted)) for name, df in (frames or {}).items()}
+    bases = {name: table_path(t.folder, name) for name in {**(added or {}), **marked} if name in SCHEMAS}
+    store.commit(results or {}, appends=added, changes=marked, bases=bases)
+    store.compact(MOST_PARTS)
+
+
 def block_insert(spark: SparkSession, folder: str, user_id=ADMIN_USER,
                  store_root: str | None = None) -> DataFrame:
     """Offer every leave row again as new rows by one user; list owners outside scope.
@@ -52,7 +64,7 @@ def block_insert(spark: SparkSession, folder: str, user_id=ADMIN_USER,
                             .select("leave_request_id", "employee_id"))
     if offenders.isEmpty():
         rows = W.assign_ids(candidates.withColumnRenamed("leave_request_id", "_offered"), ["_offered"], id_floor(t), "leave_request_id")
-        store.commit({"leave_requests": t.leave_requests.unionByName(rows.select(*LEAVE_REQUESTS.fieldNames()))})
+        _publish(store, t, added={"leave_requests": rows.select(*LEAVE_REQUESTS.fieldNames())})
     return offenders
 
 
@@ -74,11 +86,8 @@ def block_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     offenders = cut_lineage(W.outside_scope(touched, "new_employee_id", t, p, closure)
                             .select("payroll_id", "new_employee_id"))
     if offenders.isEmpty():
-        moved = touched.select("payroll_id", "new_employee_id")
-        new = (t.payroll.join(moved, "payroll_id", "left")
-               .withColumn("employee_id", F.coalesce("new_employee_id", "employee_id"))
-               .select(*PAYROLL.fieldNames()))
-        store.commit({"payroll": new})
+        moved = touched.withColumn("employee_id", F.col("new_employee_id")).select(*PAYROLL.fieldNames())
+        _publish(store, t, changed={"payroll": moved})
     return offenders
 
 
@@ -88,10 +97,9 @@ def scoped_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     store = _store(spark, store_root)
     t = snapshot(spark, folder, store.root)
     p = resolve_principal(t, user_id)
-    new, hits = W.update_where_visible(
-        t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
-        norm_token("status") == "PENDING", {"status": F.lit("APPROVED")})
-    store.commit({"leave_requests": new, "scoped_update_keys": hits})
+    rows = W.visible_rows(t.leave_requests, "employee_id", t, p, closure_for(t, p), norm_token("status") == "PENDING",
+                          {"status": F.lit("APPROVED")})
+    _publish(store, t, {"scoped_update_keys": rows.select("leave_request_id")}, changed={"leave_requests": rows})
     return store.read("scoped_update_keys")
 
 
@@ -101,10 +109,8 @@ def scoped_delete(spark: SparkSession, folder: str, user_id=ADMIN_USER, cutoff:
     store = _store(spark, store_root)
     t = snapshot(spark, folder, store.root)
     p = resolve_principal(t, user_id)
-    new, hits = W.delete_where_visible(
-        t.leave_requests, "leave_request_id", "employee_id", t, p, closure_for(t, p),
-        F.col("end_date") < F.to_date(F.lit(cutoff)))
-    store.commit({"leave_requests": new, "scoped_delete_keys": hits})
+    rows = W.visible_rows(t.leave_requests, "employee_id", t, p, closure_for(t, p), F.col("end_date") < F.to_date(F.lit(cutoff)))
+    _publish(store, t, {"scoped_delete_keys": rows.select("leave_request_id")}, deleted={"leave_requests": rows})
     return store.read("scoped_delete_keys")
 
 
@@ -159,9 +165,7 @@ def submit_leave(spark: SparkSession, folder: str, store_root: str | None = None
     outcomes = submission_outcomes(t, closure_of(t), subs, assign_submission_ids(t))
     outcomes = cut_lineage(outcomes)
     added = outcomes.where(F.col("outcome") == "ok").select(*LEAVE_REQUESTS.fieldNames())
-    previous = store.read("submit_outcomes") if store.has("submit_outcomes") else None
-    all_outcomes = outcomes if previous is None else previous.unionByName(outcomes)
-    store.commit({"leave_requests": t.leave_requests.unionByName(added), "submit_outcomes": all_outcomes})
+    _publish(store, t, added={"leave_requests": added, "submit_outcomes": outcomes})
     return store.read("submit_outcomes").select(*SUBMIT_OUTCOME_COLUMNS)
 
 
@@ -171,14 +175,10 @@ def approve_leave(spark: SparkSession, folder: str, store_root: str | None = Non
     t = snapshot(spark, folder, store.root)
     apps = feed.approvals(t.hr_events).select("event_id", "ts", "user_id", "leave_request_id")
     decided = cut_lineage(decide_approvals(t, closure_of(t), apps))
-    winners = decided.where(F.col("outcome") == "ok").select("leave_request_id") \
-        .withColumn("_ok", F.lit(True))
-    new = (t.leave_requests.join(winners, "leave_request_id", "left")
-           .withColumn("status", F.when(F.col("_ok"), F.lit("APPROVED")).otherwise(F.col("status")))
-           .select(*LEAVE_REQUESTS.fieldNames()))
-    store.commit({"leave_requests": new,
-                  "approve_outcomes": decided.select("event_id", "user_id", "leave_request_id",
-                                                     "outcome")})
+    approved = (t.leave_requests.join(decided.where("outcome = 'ok'").select("leave_request_id"), "leave_request_id", "left_semi")
+                .withColumn("status", F.lit("APPROVED")))
+    _publish(store, t, {"approve_outcomes": decided.select("event_id", "user_id", "leave_request_id", "outcome")},
+             changed={"leave_requests": approved})
     return store.read("approve_outcomes")
 
 
@@ -234,7 +234,7 @@ def payroll_run(spark: SparkSession, folder: str, period: str = "2026-01", bands
     store = _store(spark, store_root)
     t = snapshot(spark, folder, store.root)
     rows = _with_payroll_ids(_pay_rows(t.employees, period, bands, fallback, bonus, deductions), t.payroll, ["employee_id"])
-    store.commit({"payroll": t.payroll.unionByName(rows)})
+    _publish(store, t, added={"payroll": rows})
     return rows.withColumn("net_pay", net_pay())
 
 
@@ -258,8 +258,7 @@ def post_prepared_payroll(spark: SparkSession, folder: str, period: str = "2026-
     judged = cut_lineage(with_visibility(offered, t.with_tables(employees=after), closure, "user_id", "employee_id"))
     prepared = _pay_rows(t.employees, period, bands, fallback, bonus, deductions).join(judged, "employee_id")
     posted = _with_payroll_ids(prepared.where("visible"), t.payroll, ["employee_id", "user_id"])
-    store.commit({"payroll": t.payroll.unionByName(posted),
-                  "blocked_payroll": prepared.where("not visible").drop("visible")})
+    _publish(store, t, {"blocked_payroll": prepared.where("not visible").drop("visible")}, added={"payroll": posted})
     return judged.select("user_id", "employee_id",
                          F.when(F.col("visible"), F.lit("posted")).otherwise(F.lit("blocked")).alias("outcome"))
 
@@ -334,7 +333,7 @@ def bulk_load(spark: SparkSession, folder: str, store_root: str | None = None) -
     rejected = (x.where(F.col("reason").isNotNull()).select("event_id", "employee_id", "reason")
                 .unionByName(local_ok.join(loaded_ids, "employee_id", "left_anti")
                              .select("event_id", "employee_id", F.lit("manager").alias("reason"))))
-    store.commit({"employees": t.employees.unionByName(loaded), "bulk_load_rejected": rejected})
+    _publish(store, t, {"bulk_load_rejected": rejected}, added={"employees": loaded})
     return loaded
 
 

@@ -13,7 +13,12 @@ they see either the whole previous version or the whole new one; a job that
 fails before its commit leaves the previous versions current and intact.
 A commit may also *append* to a table: the new folder then adds to the
 table's current version instead of replacing it, which keeps per-batch
-outputs of a stream from rewriting everything written before.
+outputs of a stream from rewriting everything written before. And it may
+*change* rows: the new folder then holds only these, with their new values or
+marked as deleted, and readers let the last change of a key (the table's first
+column) take the place of its rows. A table that is stored elsewhere needs no copy to
+be added to or changed: the log names it as the version to start from, and it must
+stay as it is from then on.
 A *provisional* commit is current like any other until ``drop_provisional``
 voids it and all that followed: results of a stream's open end are published
 that way and replaced when the stream goes on.
@@ -25,12 +30,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 LOG_SCHEMA = "commit long, table string, path string, mode string"
+DELETED = "_deleted"
+
+
+class Part(NamedTuple):
+    """One folder of a table's current version: 'replace', 'base' (stored elsewhere), 'append' or 'change'."""
+
+    commit: int
+    path: str
+    mode: str
 
 
 class TableStore:
@@ -57,45 +73,63 @@ class TableStore:
                 return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
 
-    def versions(self) -> dict[str, list[tuple[int, str]]]:
-        """Table name -> (commit, folder) of each part of its current version:
-        the last replacement and every append committed after it."""
+    def versions(self) -> dict[str, list[Part]]:
+        """Table name -> the parts of its current version: the last replacement and all that was committed on top of it."""
         w = Window.partitionBy("table")
         log = (self._log().where("mode <> 'provisional'")
-               .withColumn("_base", F.max(F.when(F.coalesce("mode", F.lit("replace")) == "replace",
+               .withColumn("_base", F.max(F.when(F.coalesce("mode", F.lit("replace")).isin("replace", "base"),
                                                  F.col("commit"))).over(w))
                .where(F.col("commit") >= F.coalesce("_base", F.lit(0)))
-               .groupBy("table").agg(F.sort_array(F.collect_list(F.struct("commit", "path"))).alias("v")))
-        return {r["table"]: [(v["commit"], v["path"]) for v in r["v"]] for r in log.collect()}
-
-    def current_paths(self) -> dict[str, list[str]]:
-        """Table name -> folders of its current version."""
-        return {table: [path for _, path in parts] for table, parts in self.versions().items()}
+               .groupBy("table").agg(F.sort_array(F.collect_list(F.struct("commit", "path", "mode"))).alias("v")))
+        return {r["table"]: [Part(*v) for v in r["v"]] for r in log.collect()}
+
+    def merged(self, parts: list[Part]) -> DataFrame:
+        """The rows that ``parts`` add up to."""
+        rows = self.spark.read.parquet(*[p.path for p in parts if p.mode != "change"])
+        changes = [self.spark.read.parquet(p.path).withColumn("_commit", F.lit(p.commit)) for p in parts if p.mode == "change"]
+        if not changes:
+            return rows
+        key, changed = rows.columns[0], reduce(DataFrame.unionByName, changes)
+        last = changed.groupBy(key).agg(F.max("_commit").alias("_commit"))
+        return (rows.join(last, key, "left_anti")
+                .unionByName(changed.join(last, [key, "_commit"], "left_semi").where(f"not {DELETED}").select(*rows.columns)))
 
     def last_commit(self) -> int:
         row = self._rows().agg(F.max("commit").alias("c")).collect()[0]
         return row["c"] or 0
 
     def read(self, table: str) -> DataFrame:
-        paths = self.current_paths()
-        if table not in paths:
+        parts = self.versions()
+        if table not in parts:
             raise KeyError(f"no committed version of {table}")
-        return self.spark.read.parquet(*paths[table])
+        return self.merged(parts[table])
 
     def has(self, table: str) -> bool:
-        return table in self.current_paths()
+        return table in self.versions()
+
+    def compact(self, most_parts: int) -> None:
+        """Rewrite every table of more than ``most_parts`` parts as one."""
+        self.commit({table: self.merged(parts) for table, parts in self.versions().items() if len(parts) > most_parts})
 
     def commit(self, tables: Mapping[str, DataFrame],
-               appends: Mapping[str, DataFrame] | None = None, provisional: bool = False) -> dict[str, str]:
+               appends: Mapping[str, DataFrame] | None = None, provisional: bool = False,
+               changes: Mapping[str, DataFrame] | None = None, bases: Mapping[str, str] | None = None) -> dict[str, str]:
         """Write each DataFrame as a new version, then publish them all at once.
 
         ``tables`` replace their table's current version; ``appends`` add to
-        it. The data folders are written first; only when every write
+        it and ``changes`` (with a column _deleted) alter its rows; ``bases`` has the
+        paths from which tables start that have no version yet. The data folders are written first; only when every write
         succeeded is the single log append made that makes them current.
         """
+        if not (tables or appends or changes):
+            return {}
         commit = self.last_commit() + 1
         written, rows = {}, []
-        for mode, frames in (("replace", tables), ("append", appends or {})):
+        if bases:
+            known = self.versions()
+            rows = [(commit, name, path, "base") for name, path in bases.items()
+                    if name not in known and name in {**(appends or {}), **(changes or {})}]
+        for mode, frames in (("replace", tables), ("append", appends or {}), ("change", changes or {})):
             for name, df in frames.items():
                 path = f"{self.root}/{name}/v{commit:08d}-{uuid.uuid4().hex[:12]}"
                 df.write.mode("errorifexists").parquet(path)

@@ -202,3 +202,28 @@ def test_every_file_of_a_table_is_checked(spark, small, tmp_path):
     pq.write_table(data.slice(200, 100).drop_columns(["bonus"]), tmp_path / "payroll.parquet/part-2.parquet")
     with pytest.raises(SchemaMismatch):
         integrity.typed_scan(spark, str(tmp_path))
+
+
+def test_only_new_and_changed_rows_are_written(spark, small, tmp_path):
+    """Approving requests writes these, submitting some adds these, and a later full rewrite has the same rows."""
+    store = TableStore(spark, str(tmp_path))
+    ok = writes.approve_leave(spark, small, store.root).where("outcome = 'ok'").count()
+    added = writes.submit_leave(spark, small, store.root).where("outcome = 'ok'").count()
+    base, changed, appended = store.versions()["leave_requests"]
+    assert (base.mode, changed.mode, appended.mode) == ("base", "change", "append")
+    assert spark.read.parquet(changed.path).count() == ok > 0 and spark.read.parquet(appended.path).count() == added > 0
+    before = store.read("leave_requests").collect()
+    assert len(before) == snapshot(spark, small).leave_requests.count() + added
+    store.compact(most_parts=2)
+    assert len(store.versions()["leave_requests"]) == 1 and sorted(before) == sorted(store.read("leave_requests").collect())
+
+
+def test_last_change_of_a_key_counts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = lambda *values: spark.createDataFrame(values, "k long, v string")
+    change = lambda gone, *values: rows(*values).withColumn("_deleted", F.lit(gone))
+    store.commit({"a": rows((1, "x"), (2, "x"), (3, "x"), (3, "x"))})
+    store.commit({}, changes={"a": change(False, (1, "y"), (3, "y"), (3, "z"))})
+    store.commit({}, changes={"a": change(True, (2, "x"))}, appends={"b": rows((9, "b"))})
+    store.commit({}, changes={"a": change(False, (1, "z"))}, appends={"a": rows((4, "new"))})
+    assert sorted(map(tuple, store.read("a").collect())) == [(1, "z"), (3, "y"), (3, "z"), (4, "new")]
