@@ -26,6 +26,7 @@ CASES = [
     ("key_lookup", integrity.key_lookup, integrity.KEY_LOOKUP_SQL),
     ("payroll_period_duplicates", integrity.payroll_period_duplicates,
      integrity.PAYROLL_PERIOD_DUPLICATES_SQL),
+    ("payroll_reconciliation", integrity.payroll_reconciliation, integrity.PAYROLL_RECONCILIATION_SQL),
     ("resolve_keys", integrity.resolve_keys, integrity.RESOLVE_KEYS_SQL),
     ("parse_leave_payloads", integrity.parse_leave_payloads, integrity.PARSE_LEAVE_PAYLOADS_SQL),
     ("active_grants", scope.active_grants, scope.ACTIVE_GRANTS_SQL),
