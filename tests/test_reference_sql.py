@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from reference import assert_same_bag, duck
+from reference import assert_same_bag, duck, tables_at
 from orgscope.operators.scope import PermissionDenied, resolve_principal
 from orgscope.plans import access, analytics, hierarchy, integrity, reports, scope, writes
 from orgscope.plans.common import snapshot
@@ -57,6 +57,7 @@ CASES = [
     ("approver_queue", analytics.approver_queue, analytics.APPROVER_QUEUE_SQL),
     ("employee_exposure", analytics.employee_exposure, analytics.EMPLOYEE_EXPOSURE_SQL),
     ("pending_leave_impact", analytics.pending_leave_impact, analytics.PENDING_LEAVE_IMPACT_SQL),
+    ("self_widened_scope", analytics.self_widened_scope, analytics.SELF_WIDENED_SCOPE_SQL),
     ("rollout_diff", scope.rollout_diff, scope.ROLLOUT_DIFF_SQL),
     ("access_hygiene_report", analytics.access_hygiene_report, analytics.ACCESS_HYGIENE_REPORT_SQL),
     ("scoped_reports_batch", analytics.scoped_reports_batch, analytics.SCOPED_REPORTS_BATCH_SQL),
@@ -111,3 +112,11 @@ def test_reports_for_many_principals(spark, small, user_id):
         got = job(spark, small, user_id=user_id).collect()
         want = con.execute(template.format(user_id=user_id)).fetchall()
         assert_same_bag(got, want, f"{job.__name__} for user {user_id}")
+
+
+def test_some_accounts_could_widen_their_view(spark):
+    """At this size there are accounts that hold both TEAM and DEPARTMENT roles and may edit employees."""
+    folder = tables_at("sf0.01")
+    got = analytics.self_widened_scope(spark, folder).collect()
+    assert_same_bag(got, duck(folder).execute(analytics.SELF_WIDENED_SCOPE_SQL).fetchall(), "self-widened scope")
+    assert any(r.reachable > r.visible for r in got)
