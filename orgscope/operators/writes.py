@@ -28,6 +28,27 @@ def outside_scope(df: DataFrame, owner_col: str, t: Tables, p: Principal,
                    df[owner_col] == owners["owner_id"], "left_anti")
 
 
+def employees_outside_scope(rows: DataFrame, t: Tables, p: Principal, closure: DataFrame) -> DataFrame:
+    """New or changed employee rows that the principal may not leave behind.
+
+    A row is inside through an assigned department that it names, as the principal's own
+    employee, or as someone who was in its team before; so a new employee is in no team yet.
+    """
+    if not p.valid:
+        return rows
+    if p.sees_all:
+        return rows.where(F.lit(False))
+    if "OWN" in p.scopes:
+        rows = rows.where(~F.col("employee_id").eqNullSafe(F.lit(p.employee_id)))
+    if "TEAM" in p.scopes:
+        team = closure.where(F.col("manager_employee_id") == F.lit(p.employee_id))
+        rows = rows.join(team.select(F.col("subordinate_employee_id").alias("employee_id")), "employee_id", "left_anti")
+    if "DEPARTMENT" in p.scopes:
+        assigned = t.user_scope_departments.where(F.col("user_id") == F.lit(p.user_id))
+        rows = rows.join(assigned.select("department_id"), "department_id", "left_anti")
+    return rows
+
+
 def visible_rows(base: DataFrame, owner_col: str, t: Tables, p: Principal, closure: DataFrame, cond: Column,
                  assignments: dict[str, Column] | None = None) -> DataFrame:
     """The visible rows of ``base`` that match ``cond``, with ``assignments`` applied."""

@@ -24,10 +24,17 @@ from orgscope.operators.scope import Principal, resolve_principal, row_filter
 from orgscope.plans.common import closure_of, snapshot
 from orgscope.session import cut_lineage
 from orgscope.sources.schemas import PROTECTED_TABLES
+from orgscope.sources.tables import Tables
 
 PUBLIC_TABLES = ("departments", "locations")
 
 
+def visible_table(t: Tables, name: str, p: Principal, closure: DataFrame | None, barrier: bool = True) -> DataFrame:
+    """A protected table as the principal sees it, materialised where rows are hidden and ``barrier`` is set."""
+    scoped = row_filter(t[name], "employee_id", t, p, closure)
+    return cut_lineage(scoped) if barrier and p.valid and not p.sees_all else scoped
+
+
 class ScopedContext:
     """A session where protected table names resolve to one principal's rows."""
 
@@ -38,10 +45,7 @@ class ScopedContext:
         self.principal: Principal = resolve_principal(t, principal)
         closure = closure_of(t) if self.principal.valid and not self.principal.sees_all else None
         for name in PROTECTED_TABLES:
-            scoped = row_filter(t[name], "employee_id", t, self.principal, closure)
-            if barrier and self.principal.valid and not self.principal.sees_all:
-                scoped = cut_lineage(scoped)
-            scoped.createOrReplaceTempView(name)
+            visible_table(t, name, self.principal, closure, barrier).createOrReplaceTempView(name)
         for name in PUBLIC_TABLES:
             t[name].createOrReplaceTempView(name)
 

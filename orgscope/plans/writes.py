@@ -198,7 +198,7 @@ class AmbiguousBand(ValueError):
     """Two salary bands match one job title."""
 
 
-def _pay_rows(employees: DataFrame, period: str, bands, fallback: int, bonus: str, deductions: str) -> DataFrame:
+def pay_rows(employees: DataFrame, period: str, bands, fallback: int, bonus: str, deductions: str) -> DataFrame:
     """One pay row without an id per employee, from salary bands by job title.
 
     The annual salary is the band whose title equals the job title ignoring
@@ -221,7 +221,7 @@ def _pay_rows(employees: DataFrame, period: str, bands, fallback: int, bonus: st
                     F.lit(deductions).cast(MONEY).alias("deductions")))
 
 
-def _with_payroll_ids(rows: DataFrame, payroll: DataFrame, order: list[str]) -> DataFrame:
+def with_payroll_ids(rows: DataFrame, payroll: DataFrame, order: list[str]) -> DataFrame:
     """``rows`` as payroll rows with new ids above those of ``payroll``, materialised."""
     floor = payroll.agg(F.coalesce(F.max("payroll_id"), F.lit(0)).alias("max_id"))
     return cut_lineage(W.assign_ids(rows, order, floor, "payroll_id").select(*PAYROLL.fieldNames()))
@@ -233,7 +233,7 @@ def payroll_run(spark: SparkSession, folder: str, period: str = "2026-01", bands
     """One pay row per employee for a period, from salary bands by job title, added to payroll."""
     store = _store(spark, store_root)
     t = snapshot(spark, folder, store.root)
-    rows = _with_payroll_ids(_pay_rows(t.employees, period, bands, fallback, bonus, deductions), t.payroll, ["employee_id"])
+    rows = with_payroll_ids(pay_rows(t.employees, period, bands, fallback, bonus, deductions), t.payroll, ["employee_id"])
     _publish(store, t, added={"payroll": rows})
     return rows.withColumn("net_pay", net_pay())
 
@@ -256,8 +256,8 @@ def post_prepared_payroll(spark: SparkSession, folder: str, period: str = "2026-
                .select("user_id", "employee_id").distinct())
     after, closure, _ = changed_snapshot(t)
     judged = cut_lineage(with_visibility(offered, t.with_tables(employees=after), closure, "user_id", "employee_id"))
-    prepared = _pay_rows(t.employees, period, bands, fallback, bonus, deductions).join(judged, "employee_id")
-    posted = _with_payroll_ids(prepared.where("visible"), t.payroll, ["employee_id", "user_id"])
+    prepared = pay_rows(t.employees, period, bands, fallback, bonus, deductions).join(judged, "employee_id")
+    posted = with_payroll_ids(prepared.where("visible"), t.payroll, ["employee_id", "user_id"])
     _publish(store, t, {"blocked_payroll": prepared.where("not visible").drop("visible")}, added={"payroll": posted})
     return judged.select("user_id", "employee_id",
                          F.when(F.col("visible"), F.lit("posted")).otherwise(F.lit("blocked")).alias("outcome"))

@@ -84,15 +84,21 @@ class TableStore:
         return {r["table"]: [Part(*v) for v in r["v"]] for r in log.collect()}
 
     def merged(self, parts: list[Part]) -> DataFrame:
-        """The rows that ``parts`` add up to."""
-        rows = self.spark.read.parquet(*[p.path for p in parts if p.mode != "change"])
+        """The rows that ``parts`` add up to. A change replaces what was there before it, not what is added later."""
+        stored = [p for p in parts if p.mode != "change"]
         changes = [self.spark.read.parquet(p.path).withColumn("_commit", F.lit(p.commit)) for p in parts if p.mode == "change"]
         if not changes:
-            return rows
+            return self.spark.read.parquet(*[p.path for p in stored])
+        first = min(p.commit for p in parts if p.mode == "change")
+        rows = self.spark.read.parquet(*[p.path for p in stored if p.commit <= first]).withColumn("_since", F.lit(0))
+        for p in stored:
+            if p.commit > first:
+                rows = rows.unionByName(self.spark.read.parquet(p.path).withColumn("_since", F.lit(p.commit)))
         key, changed = rows.columns[0], reduce(DataFrame.unionByName, changes)
         last = changed.groupBy(key).agg(F.max("_commit").alias("_commit"))
-        return (rows.join(last, key, "left_anti")
-                .unionByName(changed.join(last, [key, "_commit"], "left_semi").where(f"not {DELETED}").select(*rows.columns)))
+        replaced = last.select(F.col(key).alias("_key"), F.col("_commit").alias("_until"))
+        kept = rows.join(replaced, (F.col(key) == F.col("_key")) & (F.col("_since") < F.col("_until")), "left_anti").drop("_since")
+        return kept.unionByName(changed.join(last, [key, "_commit"], "left_semi").where(f"not {DELETED}").select(*kept.columns))
 
     def last_commit(self) -> int:
         row = self._rows().agg(F.max("commit").alias("c")).collect()[0]
