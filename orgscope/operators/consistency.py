@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orgscope.functions.text import collation_key
 from orgscope.operators.hierarchy import hierarchy_violations, walk_ends
-from orgscope.operators.integrity import FOREIGN_KEYS, NATURAL_KEYS, SCOPE_TYPES, required_columns, type_problems
+from orgscope.operators.integrity import FOREIGN_KEYS, NATURAL_KEYS, PAIR_KEYED, SCOPE_TYPES, required_columns, type_problems
 from orgscope.session import cut_lineage
 from orgscope.sources.schemas import HR_TABLES, SCHEMAS
 from orgscope.sources.tables import Tables
@@ -43,7 +43,8 @@ def _first_of_key(df: DataFrame, table: str) -> DataFrame:
 def _judged(t: Tables, table: str, loaded: dict[str, DataFrame]) -> DataFrame:
     """The rows of ``table`` with ``reason``, null for those that can be loaded."""
     key = SCHEMAS[table].fieldNames()[0]
-    df = t[table].withColumn("_invalid", _invalid(table))
+    df = t[table].distinct() if table in PAIR_KEYED else t[table]  # a pair of ids says the same however often it is stored
+    df = df.withColumn("_invalid", _invalid(table))
     reason = F.when(F.col("_invalid"), "invalid")
     if table in NATURAL_KEYS:
         df = _first_of_key(df, table)
@@ -76,7 +77,7 @@ def judge_rows(t: Tables) -> dict[str, DataFrame]:
 
     'invalid' for a null, a value or a scope type that the schema forbids; 'repeated' if a valid row with a smaller id has
     the same natural key; 'hierarchy' for a reporting chain with a cycle or over 100 steps; 'reference' if a foreign
-    key names no row or a refused one. The first that applies counts.
+    key names no row or a refused one. The first that applies counts. Repeated pairs of ids count as one row.
     """
     judged, loaded = {}, {}
     for table in HR_TABLES:

@@ -69,7 +69,7 @@ def test_loaded_tables_keep_every_constraint(spark, odd, tmp_path):
     loaded = {n: store.read(n) for n in HR_TABLES}
     assert I.count_violations(I.violating_rows(Tables(spark, frames=loaded))).isEmpty()
     assert hierarchy_closure(loaded["employees"]).count() == store.read(CLOSURE).count()
-    assert sum(df.count() for df in loaded.values()) + len(got) == sum(spark.read.parquet(f"{odd}/{n}.parquet").count() for n in HR_TABLES)
+    assert sum(df.count() for df in loaded.values()) + len(got) == sum(spark.read.parquet(f"{odd}/{n}.parquet").distinct().count() for n in HR_TABLES)
 
 
 def test_a_refused_row_takes_along_what_refers_to_it(spark, small, tmp_path):
