@@ -1,6 +1,6 @@
 """The employee change feed against a one-change-at-a-time Python version.
 
-The distributed applier decides changes in independent waves; the naive
+The distributed applier judges all changes together; the naive
 version in ``sequential.py`` applies them strictly in order and re-checks the
 whole hierarchy after each. Both must agree on every accepted change, the
 final table and its closure. Entitlement deltas are checked against DuckDB
@@ -9,11 +9,13 @@ SQL over the naive result.
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import sequential as S
 from reference import assert_same_bag, duck, load_closure, tables_at
@@ -22,7 +24,7 @@ from orgscope.operators.hierarchy import HierarchyError, hierarchy_closure
 from orgscope.plans.changes import apply_employee_changes, changed_snapshot, scoped_hr_import
 from orgscope.plans.common import GRANTS_CTE_SQL, closure_of, snapshot
 from orgscope.plans.writes import bulk_load
-from orgscope.sources.schemas import EMPLOYEES
+from orgscope.sources.schemas import EMPLOYEES, HR_EVENTS
 from orgscope.sources.store import TableStore
 
 
@@ -214,3 +216,34 @@ def test_changes_build_on_what_the_store_holds(spark, small, tmp_path):
     loaded = {r.employee_id for r in TableStore(spark, str(tmp_path)).read("employees").collect()}
     after = {r.employee_id for r in apply_employee_changes(spark, small, str(tmp_path)).collect()}
     assert loaded <= after
+
+
+def _apply(spark, employees: dict, feed: list[tuple]):
+    """The final managers, the closure and the refusals after ``feed`` (op, employee, manager), for made-up employees."""
+    row = lambda k, m: (f"e{k}", "t", 1, 1, m, pd.Timestamp("2020-01-01").date(), f"e{k}@x", True)
+    before = spark.createDataFrame([(k, *row(k, m)) for k, m in employees.items()], EMPLOYEES)
+    events = spark.createDataFrame([(i, dt.datetime(2026, 1, 1, i // 60, i % 60), op, k, None if op == "DELETE" else row(k, m))
+                                    for i, (op, k, m) in enumerate(feed)],
+                                   T.StructType([HR_EVENTS[c] for c in ("event_id", "ts", "op", "employee_id", "employee")]))
+    changes = C.ordered_changes(events)
+    after, closure, outcomes = C.apply_changes(before, hierarchy_closure(before), changes, changes.select("event_id", F.lit("").alias("reason")).where("false"))
+    return ({r.employee_id: r.manager_id for r in after.collect()}, {tuple(r) for r in closure.collect()},
+            {r.event_id: r.reason for r in outcomes.where("reason is not null").collect()})
+
+
+def test_many_moves_in_one_chain_take_few_rounds(spark, caplog):
+    """Every change alters the chain that the next one depends on, yet they are judged together."""
+    caplog.set_level("INFO", logger="orgscope.operators.changes")
+    feed = [("UPDATE", 3 + i % 2, 1 + i // 2 % 2) for i in range(30)] + [("UPDATE", 1, 5), ("UPDATE", 3, 4), ("UPDATE", 4, 5)]
+    managers, closure, refused = _apply(spark, {1: None, 2: 1, 3: 2, 4: 3, 5: 3}, feed)
+    assert refused == {30: "cycle", 32: "cycle"}
+    assert managers == {1: None, 2: 1, 3: 4, 4: 1, 5: 3}
+    assert closure == S.closure_rows(managers)
+    assert len([m for m in caplog.messages if m.startswith("employee changes")]) <= 4
+
+
+def test_reports_of_a_manager_hired_later_gain_the_chain_above(spark):
+    """Employee 2 names manager 77 before 77 is hired."""
+    managers, closure, refused = _apply(spark, {1: None, 2: 77, 3: 2}, [("INSERT", 77, 3), ("INSERT", 77, 1)])
+    assert refused == {0: "cycle"}
+    assert closure == S.closure_rows(managers) >= {(1, 3, 3), (1, 2, 2)}
