@@ -247,3 +247,24 @@ def test_reports_of_a_manager_hired_later_gain_the_chain_above(spark):
     managers, closure, refused = _apply(spark, {1: None, 2: 77, 3: 2}, [("INSERT", 77, 3), ("INSERT", 77, 1)])
     assert refused == {0: "cycle"}
     assert closure == S.closure_rows(managers) >= {(1, 3, 3), (1, 2, 2)}
+
+
+def test_only_employees_placed_anew_can_be_seen_differently(spark):
+    """A new department, a new manager above, a hire and a leaver; everyone else is left out."""
+    staff = lambda *rows: spark.createDataFrame(rows, "employee_id long, department_id long, manager_id long")
+    before = staff((1, 1, None), (2, 1, 1), (3, 1, 2), (4, 1, 1), (5, 1, 1), (6, 1, 1), (7, 1, None))
+    after = staff((1, 1, None), (2, 1, 7), (3, 1, 2), (4, 2, 1), (6, 1, 1), (7, 1, None), (8, 1, 1))
+    got = C.placed_anew(before, after, hierarchy_closure(before), hierarchy_closure(after)).collect()
+    assert sorted(r.employee_id for r in got) == [2, 3, 4, 5, 8]
+
+
+def test_entitlement_delta_job_equals_comparing_all_pairs(spark, applied):
+    from orgscope.operators import scope as SC
+    from orgscope.plans.changes import entitlement_delta_after_changes
+
+    t = applied["t"]
+    after = spark.createDataFrame(list(applied["after"].values()), EMPLOYEES)
+    before_pairs = {tuple(r) for r in SC.visible_pairs(t, closure_of(t)).collect()}
+    after_pairs = {tuple(r) for r in SC.visible_pairs(t.with_tables(employees=after), hierarchy_closure(after)).collect()}
+    want = [(*p, "gained") for p in after_pairs - before_pairs] + [(*p, "lost") for p in before_pairs - after_pairs]
+    assert_same_bag(entitlement_delta_after_changes(spark, applied["folder"]).collect(), want, "entitlement delta")
