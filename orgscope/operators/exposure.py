@@ -169,39 +169,43 @@ def employee_exposure(t: Tables, closure: DataFrame) -> DataFrame:
     """(employee_id, code, accounts, others): how many accounts can use each code on each employee.
 
     ``others`` leaves out accounts linked to that employee. Accounts are first
-    counted per department and code and per manager and code; an employee then
-    adds up its department's and its managers' counts.
+    counted per department and per manager; an employee then adds up its
+    department's and its managers' counts. A row holds the counts of all codes,
+    so that only the result has a row for each employee and code.
     """
+    codes = t.permissions.select("code").distinct()  # a short, fixed list
+    known = [r.code for r in codes.collect()] or [None]
+
+    def by_code(rows: DataFrame, name: str, *keys: Column | str) -> DataFrame:
+        """How many of ``rows`` have each code, in columns ``name`` 0, 1, ... of one row per ``keys``."""
+        return rows.groupBy(*keys).agg(*[F.count_if(F.col("code") == F.lit(c)).alias(f"{name}{i}") for i, c in enumerate(known)])
+
+    def of_code(name: str) -> Column:
+        return F.coalesce(*[F.when(F.col("code") == F.lit(c), F.col(f"{name}{i}")) for i, c in enumerate(known)], F.lit(0)).cast("long")
+
     staff = t.employees.select("employee_id", "department_id")
     held = effective_permissions(t)
     holders = account_holders(t)
-    by_code = holders.join(held, "user_id")
+    granted = holders.join(held, "user_id")
     assigned = assigned_departments(holders, t).withColumnRenamed("holder", "user_id")
-    n = F.count(F.lit(1)).alias("n")
-
-    everyone = (role_grants(t).where("scope = 'ALL'").select("user_id").distinct()
-                .join(held, "user_id").groupBy("code").agg(n.alias("n_all")))
-    departments = by_code.join(assigned, "user_id").groupBy("department_id", "code").agg(n)
-    tops = by_code.where("team and employee_id is not null")
-    up = (closure.select(F.col("manager_employee_id").alias("top"), F.col("subordinate_employee_id").alias("employee_id"))
-          .join(staff, "employee_id"))
-    teams = up.join(tops.groupBy(F.col("employee_id").alias("top"), "code").agg(n), "top")
+
+    everyone = by_code(role_grants(t).where("scope = 'ALL'").select("user_id").distinct().join(held, "user_id"), "all")
+    departments = by_code(granted.join(assigned, "user_id"), "department", "department_id")
+    tops = granted.where("team and employee_id is not null")
+    top = F.col("employee_id").alias("top")
     # Accounts that see the employee by its department already are taken off again.
-    twice = (tops.join(assigned, "user_id").groupBy(F.col("employee_id").alias("top"), "department_id", "code")
-             .agg((-F.count(F.lit(1))).alias("n")))
-    overlaps = up.join(twice, ["top", "department_id"])
-    linked = (by_code.join(staff, "employee_id")
+    teams = (closure.select(F.col("manager_employee_id").alias("top"), F.col("subordinate_employee_id").alias("employee_id"))
+             .join(by_code(tops, "team", top), "top").join(staff, "employee_id")
+             .join(by_code(tops.join(assigned, "user_id"), "twice", top, "department_id"), ["top", "department_id"], "left")
+             .select("employee_id", *[(F.col(f"team{i}") - _or_zero(f"twice{i}")).alias(f"above{i}") for i in range(len(known))]))
+    linked = (granted.join(staff, "employee_id")
               .join(assigned.withColumn("_in", F.lit(True)), ["user_id", "department_id"], "left"))
-    own = linked.where("own and not team and _in is null").select("employee_id", "code", F.lit(1).cast("long").alias("n"))
+    own = by_code(linked.where("own and not team and _in is null"), "above", "employee_id")
+    above = teams.unionByName(own).groupBy("employee_id").agg(*[F.sum(f"above{i}").alias(f"above{i}") for i in range(len(known))])
     all_linked = (role_grants(t).where("scope = 'ALL'").select("user_id", "employee_id").distinct()
                   .join(held, "user_id").select("employee_id", "code"))
-    selves = (linked.where("own or team or _in").select("employee_id", "code").unionByName(all_linked)
-              .groupBy("employee_id", "code").agg(n.alias("n_self")))
-    above = (teams.select("employee_id", "code", "n").unionByName(overlaps.select("employee_id", "code", "n"))
-             .unionByName(own).groupBy("employee_id", "code").agg(F.sum("n").alias("n_above")))
-    codes = t.permissions.select("code").distinct().join(everyone, "code", "left")
-    return (staff.crossJoin(F.broadcast(codes))  # the permissions table is a short, fixed list
-            .join(departments.withColumnRenamed("n", "n_department"), ["department_id", "code"], "left")
-            .join(above, ["employee_id", "code"], "left").join(selves, ["employee_id", "code"], "left")
-            .withColumn("accounts", _or_zero("n_all") + _or_zero("n_department") + _or_zero("n_above"))
-            .select("employee_id", "code", "accounts", (F.col("accounts") - _or_zero("n_self")).alias("others")))
+    selves = by_code(linked.where("own or team or _in").select("employee_id", "code").unionByName(all_linked), "self", "employee_id")
+    return (staff.join(above, "employee_id", "left").join(selves, "employee_id", "left").join(departments, "department_id", "left")
+            .crossJoin(F.broadcast(everyone)).crossJoin(F.broadcast(codes))  # one row, and the short list
+            .withColumn("accounts", of_code("all") + of_code("department") + of_code("above"))
+            .select("employee_id", "code", "accounts", (F.col("accounts") - of_code("self")).alias("others")))
