@@ -82,7 +82,8 @@ def block_update(spark: SparkSession, folder: str, user_id=ADMIN_USER,
     closure = closure_for(t, p)
     managers = t.employees.where(F.col("manager_id").isNotNull()) \
         .select("employee_id", F.col("manager_id").alias("new_employee_id"))
-    touched = row_filter(t.payroll, "employee_id", t, p, closure).join(managers, "employee_id")
+    # Pay rows stream past a table of managers: sorted, those of one employee with very many would fill a task.
+    touched = row_filter(t.payroll, "employee_id", t, p, closure).join(managers.hint("shuffle_hash"), "employee_id")
     offenders = cut_lineage(W.outside_scope(touched, "new_employee_id", t, p, closure)
                             .select("payroll_id", "new_employee_id"))
     if offenders.isEmpty():

@@ -227,3 +227,21 @@ def test_last_change_of_a_key_counts(spark, tmp_path):
     store.commit({}, changes={"a": change(True, (2, "x"))}, appends={"b": rows((9, "b"))})
     store.commit({}, changes={"a": change(False, (1, "z"))}, appends={"a": rows((4, "new"))})
     assert sorted(map(tuple, store.read("a").collect())) == [(1, "z"), (3, "y"), (3, "z"), (4, "new")]
+
+
+def test_pay_rows_are_moved_without_sorting_them(spark, small, tmp_path, monkeypatch):
+    """So an employee with very many pay rows does not fill the memory of one task."""
+    plans, publish = [], writes._publish
+
+    def noted(store, t, **kinds):
+        plans.append(kinds["changed"]["payroll"]._jdf.queryExecution().executedPlan().toString())
+        publish(store, t, **kinds)
+
+    monkeypatch.setattr(writes, "_publish", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert writes.block_update(spark, small, 1, str(tmp_path)).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "Sort" not in plans[0]
