@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orgscope.functions.text import collation_key
 from orgscope.operators.hierarchy import hierarchy_violations, walk_ends
 from orgscope.operators.integrity import FOREIGN_KEYS, NATURAL_KEYS, PAIR_KEYED, SCOPE_TYPES, required_columns, type_problems
-from orgscope.session import cut_lineage
+from orgscope.session import stored_rows
 from orgscope.sources.schemas import HR_TABLES, SCHEMAS
 from orgscope.sources.tables import Tables
 
@@ -58,7 +58,7 @@ def _judged(t: Tables, table: str, loaded: dict[str, DataFrame]) -> DataFrame:
         df = df.join(ids, F.col(column) == F.col(f"_parent{number}"), "left")
         reason = reason.when(F.col(column).isNotNull() & F.col(f"_parent{number}").isNull(), "reference")
     judged = df.select(*SCHEMAS[table].fieldNames(), reason.alias("reason"))
-    return _with_managers(cut_lineage(judged)) if table == "employees" else judged
+    return _with_managers(stored_rows(judged)) if table == "employees" else judged
 
 
 def _with_managers(judged: DataFrame) -> DataFrame:
@@ -81,6 +81,6 @@ def judge_rows(t: Tables) -> dict[str, DataFrame]:
     """
     judged, loaded = {}, {}
     for table in HR_TABLES:
-        judged[table] = cut_lineage(_judged(t, table, loaded))
+        judged[table] = stored_rows(_judged(t, table, loaded))
         loaded[table] = judged[table].where("reason is null").drop("reason")
     return judged
