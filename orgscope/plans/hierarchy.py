@@ -13,6 +13,9 @@ from orgscope.session import scratch_path
 from orgscope.sources.schemas import TOTAL_MONEY
 from orgscope.sources.store import TableStore
 
+#: Nearly every pay row is a group of its own, so pay is grouped in so many times more partitions than a shuffle has.
+FINER = 8
+
 
 def hierarchy_closure(spark: SparkSession, folder: str) -> DataFrame:
     """Reflexive transitive closure of the reporting hierarchy, minimum depth."""
@@ -76,21 +79,31 @@ def closure_depth_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def subtree_payroll_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Pay cost of each manager's whole subtree per pay period.
 
-    Pay is first aggregated per (employee, period) — a partial aggregate that
-    also absorbs an employee holding a large share of the rows — and only
-    then joined to the closure and re-aggregated per (manager, period).
+    Pay is first aggregated per (employee, period), dealt by both so that an
+    employee holding a large share of the rows is spread over its periods, and
+    only then joined to the closure and re-aggregated per (manager, period).
     Distinct employees per manager and period equal the number of closure
-    rows joined, since each (employee, period) row appears once.
+    rows joined, since each (employee, period) row appears once. Most subtrees
+    are a single employee, whose sums are final already.
     """
     t = snapshot(spark, folder)
     closure = closure_of(t)
-    per_emp = (t.payroll.groupBy("employee_id", "pay_period")
+    dealt = FINER * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_emp = (t.payroll.select("employee_id", "pay_period", "base_salary", "bonus", "deductions")
+               .repartition(dealt, "employee_id", "pay_period").groupBy("employee_id", "pay_period")
                .agg(F.count(F.lit(1)).alias("rows"),
-                    F.sum(net_pay()).cast(TOTAL_MONEY).alias("net")))
-    return (per_emp.join(closure, per_emp.employee_id == closure.subordinate_employee_id)
-            .groupBy("manager_employee_id", "pay_period")
-            .agg(F.sum("rows").alias("pay_rows"), F.count(F.lit(1)).alias("employees_paid"),
-                 F.sum("net").cast(TOTAL_MONEY).alias("net_pay_total")))
+                    F.sum(net_pay()).cast(TOTAL_MONEY).alias("net"))
+               .repartition(dealt, "employee_id"))
+    sizes = closure.groupBy("manager_employee_id").agg(F.count(F.lit(1)).alias("pairs"), F.min("subordinate_employee_id").alias("employee_id"))
+    single = (per_emp.join(sizes.where("pairs = 1"), "employee_id")
+              .select("manager_employee_id", "pay_period", F.col("rows").alias("pay_rows"),
+                      F.lit(1).cast("long").alias("employees_paid"), F.col("net").alias("net_pay_total")))
+    pairs = (closure.join(sizes.where("pairs > 1").select("manager_employee_id"), "manager_employee_id", "left_semi")
+             .select("manager_employee_id", F.col("subordinate_employee_id").alias("employee_id")))
+    return single.unionByName(per_emp.join(pairs, "employee_id")
+                              .groupBy("manager_employee_id", "pay_period")
+                              .agg(F.sum("rows").alias("pay_rows"), F.count(F.lit(1)).alias("employees_paid"),
+                                   F.sum("net").cast(TOTAL_MONEY).alias("net_pay_total")))
 
 
 def department_payroll_summary(spark: SparkSession, folder: str) -> DataFrame:
